@@ -7,8 +7,10 @@ operators; the operators hold the logic and the reasoning about scale.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from authwatch.operators import profiles, quality
+from authwatch.operators import dedupe, features, profiles, quality, sequences, split, truth
+from authwatch.session import fresh_path
 from authwatch.sources import tables as t
 
 
@@ -87,3 +89,70 @@ def repeated_attempts(spark: SparkSession, folder: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.data_quality_report(t.login_attempts(spark, folder))
+
+
+# --------------------------------------------------------------------------- split and detector features
+
+def _split(spark: SparkSession, folder: str, train_fraction: float = 0.8) -> DataFrame:
+    return split.temporal_split(t.login_attempts(spark, folder), train_fraction)
+
+
+def _train_test(spark: SparkSession, folder: str):
+    s = _split(spark, folder)
+    return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
+
+
+def split_train_test(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The per-source 80/20 split; also writes train and test CSV below ``out_dir``.
+
+    Without ``out_dir`` the files go to a fresh folder below the session's
+    work folder.
+    """
+    s = _split(spark, folder)
+    split.write_split_csv(s, out_dir or fresh_path(spark, "split"))
+    return s
+
+
+def ip_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _train_test(spark, folder)
+    return features.ip_feature_table(train)
+
+
+def ip_features_test_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    train, test = _train_test(spark, folder)
+    return features.ip_features_scaled_by(test, train)
+
+
+def window_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _train_test(spark, folder)
+    return features.window_feature_table(train, 30)
+
+
+def window_features_multi_width(spark: SparkSession, folder: str) -> DataFrame:
+    rows = dedupe.distinct_rows(t.login_attempts(spark, folder))
+    return features.multi_width_series(rows, (30, 300, 3600))
+
+
+def window_truth_labels(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _train_test(spark, folder)
+    return truth.window_truth_labels(features.window_series(train, 30))
+
+
+def window_source_truth(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _train_test(spark, folder)
+    return truth.window_source_truth(features.window_series(train, 30), train, 30)
+
+
+def ip_truth_labels(spark: SparkSession, folder: str) -> DataFrame:
+    train, test = _train_test(spark, folder)
+    return truth.ip_truth_labels(train, test)
+
+
+def ip_source_truth(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _train_test(spark, folder)
+    return truth.ip_source_truth(train)
+
+
+def lstm_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    train, _ = _train_test(spark, folder)
+    return sequences.lstm_sequences(features.window_series(train, 30), 10, 0.2)
