@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import dedupe, features, profiles, quality, sequences, split, truth
+from authwatch.operators import dedupe, evaluation, features, profiles, quality, sequences, split, truth
 from authwatch.session import fresh_path
 from authwatch.sources import tables as t
 
@@ -156,3 +156,52 @@ def ip_source_truth(spark: SparkSession, folder: str) -> DataFrame:
 def lstm_sequences(spark: SparkSession, folder: str) -> DataFrame:
     train, _ = _train_test(spark, folder)
     return sequences.lstm_sequences(features.window_series(train, 30), 10, 0.2)
+
+
+# --------------------------------------------------------------------------- evaluation of stored verdicts
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.confusion_matrix(t.detector_verdicts(spark, folder))
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.classification_report(t.detector_verdicts(spark, folder))
+
+
+def evaluate_detectors(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.evaluate_detectors(t.detector_verdicts(spark, folder))
+
+
+def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_curve(t.detector_verdicts(spark, folder))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.roc_auc(t.detector_verdicts(spark, folder))
+
+
+def score_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.score_roc_curve(t.detector_verdicts(spark, folder))
+
+
+def score_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.score_roc_auc(t.detector_verdicts(spark, folder))
+
+
+def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.label_distribution(t.detector_verdicts(spark, folder))
+
+
+def percentile_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.percentile_labels(t.detector_verdicts(spark, folder), t.detector_settings(spark, folder))
+
+
+def flag_rate_by_setting(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.flag_rate_by_setting(t.detector_verdicts(spark, folder), t.detector_settings(spark, folder))
+
+
+def approx_score_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    settings = t.detector_settings(spark, folder)
+    # The settings table is a fixed handful of parameter sets.
+    levels = [r[0] for r in settings.select("threshold_percentile").distinct().collect()]
+    return evaluation.approx_score_threshold(t.detector_verdicts(spark, folder), settings, levels)
