@@ -43,7 +43,7 @@ def test_approx_threshold_rank_within_one_percent(spark, which):
     con = duck(folder)
     rows = con.execute("""
         WITH v AS (SELECT DISTINCT * FROM detector_verdicts WHERE score IS NOT NULL)
-        SELECT run_id, list(score), any_value(s.threshold_percentile) FROM v JOIN detector_settings s USING (setting_id)
+        SELECT run_id, list(score), any_value(s.threshold_percentile) FROM v JOIN (SELECT run_id, min(setting_id) AS setting_id FROM v GROUP BY run_id) rs USING (run_id) JOIN detector_settings s ON s.setting_id = rs.setting_id
         GROUP BY run_id""").fetchall()
     assert rows
     for run_id, scores, p in rows:
