@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import dedupe, evaluation, features, profiles, quality, sequences, split, truth
+from authwatch.operators import dedupe, evaluation, features, profiles, quality, sequences, sequential, split, truth
 from authwatch.session import fresh_path
 from authwatch.sources import tables as t
 
@@ -205,3 +205,17 @@ def approx_score_threshold(spark: SparkSession, folder: str) -> DataFrame:
     # The settings table is a fixed handful of parameter sets.
     levels = [r[0] for r in settings.select("threshold_percentile").distinct().collect()]
     return evaluation.approx_score_threshold(t.detector_verdicts(spark, folder), settings, levels)
+
+
+# --------------------------------------------------------------------------- sequential patterns
+
+def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return sequential.failure_streaks(t.login_attempts(spark, folder))
+
+
+def attack_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return sequential.attack_bursts(t.login_attempts(spark, folder), gap_s=300)
+
+
+def success_after_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return sequential.success_after_failures(t.login_attempts(spark, folder), lookback_s=600, min_failures=5)
