@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import dedupe, evaluation, features, profiles, quality, sequences, sequential, split, truth
+from authwatch.operators import augment, dedupe, evaluation, features, profiles, quality, sequences, sequential, split, truth
 from authwatch.session import fresh_path
 from authwatch.sources import tables as t
 
@@ -219,3 +219,28 @@ def attack_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 def success_after_failures(spark: SparkSession, folder: str) -> DataFrame:
     return sequential.success_after_failures(t.login_attempts(spark, folder), lookback_s=600, min_failures=5)
+
+
+# --------------------------------------------------------------------------- labelled data
+
+def validate_attack_plans(spark: SparkSession, folder: str) -> DataFrame:
+    return augment.validate_attack_plans(t.attack_plans(spark, folder))
+
+
+def _inject(spark: SparkSession, rows: DataFrame, target: str | None) -> DataFrame:
+    """Persist the rows once, append them to the target login table, return them."""
+    saved = rows.checkpoint(eager=True)
+    augment.append_to_table(saved, target or fresh_path(spark, "login_table"))
+    return saved
+
+
+def inject_single_ip_attacks(spark: SparkSession, folder: str, target: str | None = None, seed: int = 42) -> DataFrame:
+    return _inject(spark, augment.inject_single_ip_attacks(t.attack_plans(spark, folder), seed), target)
+
+
+def inject_distributed_attacks(spark: SparkSession, folder: str, target: str | None = None, seed: int = 42) -> DataFrame:
+    return _inject(spark, augment.inject_distributed_attacks(t.attack_plans(spark, folder), seed), target)
+
+
+def baseline_logins(spark: SparkSession, folder: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    return augment.baseline_logins(t.login_users(spark, folder), n=n, seed=seed)
