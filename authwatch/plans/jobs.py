@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import augment, dedupe, evaluation, features, profiles, quality, sequences, sequential, split, truth
+from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, split, truth
 from authwatch.session import fresh_path
 from authwatch.sources import tables as t
 
@@ -244,3 +244,7 @@ def inject_distributed_attacks(spark: SparkSession, folder: str, target: str | N
 
 def baseline_logins(spark: SparkSession, folder: str, n: int = 5000, seed: int = 42) -> DataFrame:
     return augment.baseline_logins(t.login_users(spark, folder), n=n, seed=seed)
+
+
+def distributed_attack_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.distributed_attack_groups(t.login_attempts(spark, folder), width_s=300)
