@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, split, truth
+from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, sketches, split, truth
 from authwatch.session import fresh_path
 from authwatch.sources import tables as t
 
@@ -248,3 +248,21 @@ def baseline_logins(spark: SparkSession, folder: str, n: int = 5000, seed: int =
 
 def distributed_attack_groups(spark: SparkSession, folder: str) -> DataFrame:
     return campaigns.distributed_attack_groups(t.login_attempts(spark, folder), width_s=300)
+
+
+# --------------------------------------------------------------------------- bounded-memory estimates
+
+def approx_distinct_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_per_window(t.login_attempts(spark, folder), width_s=30)
+
+
+def approx_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_daily_unique_users(t.login_attempts(spark, folder))
+
+
+def heavy_hitter_ips(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_ips(t.login_attempts(spark, folder), share=0.01)
+
+
+def approx_ip_failure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_ip_failure_quantiles(t.login_attempts(spark, folder))
