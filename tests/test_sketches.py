@@ -84,6 +84,10 @@ def test_failure_quantiles(spark, which):
         GROUP BY ip_address""").fetchall()]
     A = len(per_ip)
     assert sorted(got) == [0.5, 0.9, 0.99, 0.999]
+    tol = max(1.0, 0.01 * A)
     for q, v in got.items():
+        # Failure counts tie heavily (most addresses never fail), so the target
+        # rank must fall within the block of ranks that the value occupies.
+        below = sum(1 for n in per_ip if n < v)
         at_or_below = sum(1 for n in per_ip if n <= v)
-        assert abs(at_or_below - q * A) <= max(1.0, 0.01 * A)
+        assert below - tol <= q * A <= at_or_below + tol
