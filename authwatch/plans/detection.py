@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import features, forest, split
+from authwatch.operators import features, forecaster, forest, quantiles, sequences, split
 from authwatch.operators.scan import ordered_scan
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
 from authwatch.session import fresh_path, work_dir
@@ -135,3 +135,81 @@ def rank_descending(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     scanned = ordered_scan(counts, ["_g"], [F.col(value_col).desc()], sums=["_n"])
     ranks = scanned.select(value_col, (F.col("_n_cum") - F.col("_n") + 1).cast("bigint").alias(rank_col))
     return df.join(ranks, value_col)
+
+
+# --------------------------------------------------------------------------- next-window forecaster
+
+def _sequences(spark: SparkSession, folder: str, s: dict):
+    """Train-split window series and its sequences (min-max scaled, last fifth held out)."""
+    train, _ = _train_test(spark, folder, float(s["train_fraction"]))
+    series = features.window_series(train, int(s["time_window_s"])).checkpoint(eager=True)
+    seqs = sequences.lstm_sequences(series, int(s["seq_length"]), float(s["val_fraction"])).checkpoint(eager=True)
+    return series, seqs
+
+
+def _fit_forecaster(seqs: DataFrame, s: dict) -> forecaster.ForecasterModel:
+    return forecaster.fit(
+        seqs, epochs=int(s["epochs"]), hidden=int(s["hidden_units"]), seed=int(s["random_state"])
+    )
+
+
+def _error_scores(series: DataFrame, seqs: DataFrame, model: forecaster.ForecasterModel, s: dict) -> DataFrame:
+    """Per window: forecast error (0 for the first L windows), threshold and label."""
+    pred = forecaster.predict(seqs.select("idx", "x", "y"), model.theta, model.shape)
+    err = pred.select("idx", forecaster.mean_squared_error(F.col("y"), F.col("y_hat")).alias("_e"))
+    scored = series.select("window_start", "idx").join(err, "idx", "left").select(
+        "window_start", "idx", F.coalesce(F.col("_e"), F.lit(0.0)).alias("score")
+    ).checkpoint(eager=True)
+    th = quantiles.exact_percentile(scored, "score", float(s["threshold_percentile"]) / 100.0).collect()
+    threshold = float(th[0]["threshold"]) if th else float("inf")
+    return scored.select(
+        "window_start", "idx", "score", F.lit(threshold).alias("threshold"),
+        F.when(F.col("score") > F.lit(threshold), F.lit(-1)).otherwise(F.lit(1)).alias("label"),
+    )
+
+
+def lstm_fit(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
+    """Train the forecaster on the train split's sequences; returns the loss per epoch."""
+    s = _settings(spark, folder, setting_id)
+    series, seqs = _sequences(spark, folder, s)
+    model = _fit_forecaster(seqs, s)
+    path = model_dir or fresh_path(spark, "forecaster")
+    model.save(spark, path)
+    minmax = features.minmax_stats(series, WINDOW_FEATURES)
+    minmax.write.mode("overwrite").parquet(f"{path}/scaler")
+    return spark.read.parquet(f"{path}/history")
+
+
+def lstm_predict(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
+    """Train and store the forecaster, then forecast every sequence with the stored weights."""
+    s = _settings(spark, folder, setting_id)
+    path = model_dir or fresh_path(spark, "forecaster")
+    lstm_fit(spark, folder, path, setting_id)
+    _, seqs = _sequences(spark, folder, s)
+    model = forecaster.ForecasterModel.load(spark, path)
+    return forecaster.predict(seqs.select("idx", "window_start", "x", "y"), model.theta, model.shape).select(
+        "idx", "window_start", "y", "y_hat"
+    )
+
+
+def lstm_forecast_job(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
+    """Fit the forecaster, score every train window by forecast error and flag errors above the percentile."""
+    s = _settings(spark, folder, setting_id)
+    series, seqs = _sequences(spark, folder, s)
+    model = _fit_forecaster(seqs, s)
+    path = model_dir or fresh_path(spark, "forecaster")
+    model.save(spark, path)
+    out = _error_scores(series, seqs, model, s)
+    out.select("threshold").limit(1).write.mode("overwrite").parquet(f"{path}/threshold")
+    return out
+
+
+def forecast_error_scores(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
+    """Error scores of every train window with a stored forecaster (trained first if none is given)."""
+    s = _settings(spark, folder, setting_id)
+    path = model_dir
+    if path is None:
+        path = fresh_path(spark, "forecaster")
+        lstm_fit(spark, folder, path, setting_id)
+    series, seqs = _sequences(spark, folder, s)
+    return _error_scores(series, seqs, forecaster.ForecasterModel.load(spark, path), s)
