@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, sketches, split, truth
+from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, sketches, split, truth, upsert
 from authwatch.session import fresh_path
+from authwatch.sources import csv_lines
 from authwatch.sources import tables as t
 
 
@@ -266,3 +267,17 @@ def heavy_hitter_ips(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_ip_failure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_ip_failure_quantiles(t.login_attempts(spark, folder))
+
+
+# --------------------------------------------------------------------------- ingest and loads
+
+def ingest_login_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the delivered CSV lines; writes the typed table and the quarantine below ``out_dir``."""
+    typed, quarantine = csv_lines.parse_login_lines(t.raw_log_lines(spark, folder))
+    paths = csv_lines.write_ingest(typed, quarantine, out_dir or fresh_path(spark, "ingest"))
+    return spark.read.parquet(paths["typed"])
+
+
+def merge_login_batches(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the login table day by day into a target keyed by attempt_id; returns the target."""
+    return upsert.merge_login_batches(t.login_attempts(spark, folder), target or fresh_path(spark, "login_target"))
