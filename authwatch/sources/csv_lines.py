@@ -50,22 +50,26 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def delivered_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the files to read: resent copies dropped when the original is present."""
-    names = lines.select("file_name").distinct()
+def delivered_lines(lines: DataFrame, known_files: DataFrame | None = None) -> DataFrame:
+    """Lines of the files to read: resent copies dropped when the original is present.
+
+    ``known_files`` (a ``file_name`` column) lists every file delivered so far;
+    by default, the files of ``lines`` itself.
+    """
+    names = known_files if known_files is not None else lines.select("file_name").distinct()
     base = F.regexp_replace(F.col("file_name"), r"_retry\.csv$", ".csv")
     retried = names.where(F.col("file_name") != base).select("file_name", base.alias("_base"))
     shadowed = retried.join(names.select(F.col("file_name").alias("_base")), "_base").select("file_name")
     return lines.join(shadowed, "file_name", "left_anti")
 
 
-def parse_login_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_login_lines(lines: DataFrame, known_files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantine) from ``(file_name, line_no, line)``.
 
     Typed rows keep file_name and line_no for lineage. Quarantine rows hold
     file_name, line_no, line and reason.
     """
-    body = delivered_lines(lines).where((F.col("line_no") != 1) & (F.col("line") != ""))
+    body = delivered_lines(lines, known_files).where((F.col("line_no") != 1) & (F.col("line") != ""))
     parsed = body.select(
         "file_name", "line_no", "line",
         source_of(F.col("file_name")).alias("source"),
