@@ -16,12 +16,15 @@ def one_per_attempt(df: DataFrame, *columns: str) -> DataFrame:
     """One row per attempt_id, optionally projected to ``columns`` first.
 
     Projecting first keeps the shuffle narrow: only the listed columns plus
-    ``attempt_id`` cross the network.
+    ``attempt_id`` cross the network. Copies are identical, so a hash
+    ``distinct`` over the projection gives one row per attempt;
+    ``dropDuplicates(["attempt_id"])`` would keep ``first()`` of each string
+    column, which Spark plans as a sort-based aggregate with two sorts.
     """
     if columns:
         cols = ["attempt_id"] + [c for c in columns if c != "attempt_id"]
         df = df.select(*cols)
-    return df.dropDuplicates(["attempt_id"])
+    return df.distinct()
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
