@@ -224,14 +224,26 @@ def _score_batches(nodes_bc, features_col: str, n_features: int, c_m: float):
     return run
 
 
-def score_forest(rows: DataFrame, model: ForestModel, features_col: str) -> DataFrame:
-    """Add ``score`` in (0, 1] to every row; no shuffle, the node table is broadcast."""
+def score_forest(rows: DataFrame, model: ForestModel, features_col: str, distinct_vectors: bool = True) -> DataFrame:
+    """Add ``score`` in (0, 1] to every row; the node table is broadcast.
+
+    Equal vectors get equal scores, so by default each distinct vector is
+    scored once in Python and the scores are joined back: count features
+    repeat heavily (every empty window shares one vector), which makes the
+    distinct set far smaller than the rows.
+    """
     spark = rows.sparkSession
     nodes = _node_arrays(model.trees)
     bc = spark.sparkContext.broadcast(nodes)
     c_m = float(average_path([model.sample_size])[0])
-    schema = T.StructType(rows.schema.fields + [T.StructField("score", T.DoubleType())])
-    return rows.mapInPandas(_score_batches(bc, features_col, model.n_features, c_m), schema)
+    run = _score_batches(bc, features_col, model.n_features, c_m)
+    if not distinct_vectors:
+        schema = T.StructType(rows.schema.fields + [T.StructField("score", T.DoubleType())])
+        return rows.mapInPandas(run, schema)
+    vectors = rows.select(features_col).distinct()
+    schema = T.StructType(vectors.schema.fields + [T.StructField("score", T.DoubleType())])
+    scores = vectors.mapInPandas(run, schema)
+    return rows.join(scores, features_col)
 
 
 def fit_threshold(scored: DataFrame, contamination: float) -> float:
