@@ -224,13 +224,14 @@ def _score_batches(nodes_bc, features_col: str, n_features: int, c_m: float):
     return run
 
 
-def score_forest(rows: DataFrame, model: ForestModel, features_col: str, distinct_vectors: bool = True) -> DataFrame:
+def score_forest(rows: DataFrame, model: ForestModel, features_col: str, distinct_vectors: bool = False) -> DataFrame:
     """Add ``score`` in (0, 1] to every row; the node table is broadcast.
 
-    Equal vectors get equal scores, so by default each distinct vector is
-    scored once in Python and the scores are joined back: count features
-    repeat heavily (every empty window shares one vector), which makes the
-    distinct set far smaller than the rows.
+    Equal vectors get equal scores, so with ``distinct_vectors`` each distinct
+    vector is scored once in Python and the scores are joined back. That adds
+    a shuffle, so it pays where rows grow with the data but their vectors
+    repeat heavily, as per-address counts do; the window series is bounded by
+    the time span and is scored row by row.
     """
     spark = rows.sparkSession
     nodes = _node_arrays(model.trees)

@@ -43,7 +43,7 @@ def window_features(train: DataFrame, width_s: int) -> DataFrame:
 
 def _fit_score_save(rows: DataFrame, key: str, s: dict, model_dir: str, stats: DataFrame) -> DataFrame:
     model = forest.fit_forest(rows, "_v", key, int(s["n_trees"]), int(s["max_samples"]), int(s["random_state"]))
-    scored = forest.score_forest(rows, model, "_v").checkpoint(eager=True)
+    scored = forest.score_forest(rows, model, "_v", distinct_vectors=(key == "ip_address")).checkpoint(eager=True)
     model.threshold = forest.fit_threshold(scored, float(s["contamination"]))
     model.save(model_dir)
     stats.write.mode("overwrite").parquet(f"{model_dir}/scaler")

@@ -51,7 +51,7 @@ def fit_detectors(train: DataFrame, s: dict, model_dir: str) -> None:
     w_rows = _window_vectors(series, w_stats).checkpoint(eager=True)
     for name, rows, key, stats in (("ip_forest", ip_rows, "ip_address", ip_stats), ("time_forest", w_rows, "idx", w_stats)):
         model = forest.fit_forest(rows, "_v", key, int(s["n_trees"]), int(s["max_samples"]), int(s["random_state"]))
-        scored = forest.score_forest(rows, model, "_v").checkpoint(eager=True)
+        scored = forest.score_forest(rows, model, "_v", distinct_vectors=(key == "ip_address")).checkpoint(eager=True)
         model.threshold = forest.fit_threshold(scored, float(s["contamination"]))
         model.save(f"{model_dir}/{name}")
         stats.write.mode("overwrite").parquet(f"{model_dir}/{name}/scaler")
@@ -85,7 +85,7 @@ def score_with_models(rows: DataFrame, s: dict, model_dir: str) -> dict:
     out = {}
     ip_model = forest.ForestModel.load(spark, f"{model_dir}/ip_forest")
     ip_rows = _ip_vectors(features.ip_counts(rows), spark.read.parquet(f"{model_dir}/ip_forest/scaler"))
-    out["ip_forest"] = forest.label(forest.score_forest(ip_rows, ip_model, "_v"), ip_model.threshold).select(
+    out["ip_forest"] = forest.label(forest.score_forest(ip_rows, ip_model, "_v", distinct_vectors=True), ip_model.threshold).select(
         F.col("ip_address").alias("item"), "score", "label"
     )
     series = features.window_series(rows, width).checkpoint(eager=True)
