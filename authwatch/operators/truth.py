@@ -1,6 +1,6 @@
 """Truth labels for evaluating detectors (-1 anomaly, 1 normal).
 
-Two kinds are offered. The proxy labels reproduce the original evaluation:
+Two kinds are offered. The proxy labels are the default evaluation:
 a window is anomalous when its failure count is above the mean over all
 windows, and a train address is anomalous when it fails in the test split.
 The source labels are the sound alternative: anything holding a row from the

@@ -6,7 +6,7 @@ applies the saved models to any later rows without refitting. Results are
 verdict rows ``(run_id, model, setting_id, item, truth, prediction, score)``,
 the layout the evaluation operators read.
 
-By default, as in the original method, the models score their own training
+By default the models score their own training
 rows against proxy truth (a window with more failures than the mean, an
 address that fails in the test split). ``sound_detector_evaluation`` instead
 scores the held-out test split against attack-feed truth.
@@ -129,7 +129,7 @@ def _split(attempts: DataFrame, s: dict):
 
 
 def run_detection(attempts: DataFrame, s: dict, model_dir: str, setting_id: int = 1) -> DataFrame:
-    """The original evaluation: fit on train, score train, compare with proxy truth; verdict rows."""
+    """The default evaluation: fit on train, score train, compare with proxy truth; verdict rows."""
     train, test = _split(attempts, s)
     fit_detectors(train, s, model_dir)
     scored = score_with_models(train, s, model_dir)
