@@ -18,6 +18,16 @@ RECOMMENDED_SQL_CONF = {
 }
 
 
+# Launch-time settings: one BLAS thread per Python worker. Every core already
+# runs its own worker, so multi-threaded BLAS inside the model tasks
+# (tree scoring, forecaster training) only oversubscribes the cores.
+LAUNCH_CONF = {
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime options to ``spark`` and return it."""
     for key, value in RECOMMENDED_SQL_CONF.items():
@@ -34,6 +44,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "authw
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(map=LAUNCH_CONF)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

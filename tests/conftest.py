@@ -30,7 +30,7 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    from authwatch.session import configure
+    from authwatch.session import LAUNCH_CONF, configure
 
     ckpt = tempfile.mkdtemp(prefix="authwatch-test-")
     session = (
@@ -41,6 +41,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
         .config("spark.driver.memory", "8g")
+        .config(map=LAUNCH_CONF)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
