@@ -58,7 +58,8 @@ SPLIT_TRAIN_TEST_SQL = split_sql(0.8)
 def write_split_csv(split: DataFrame, folder: str) -> dict:
     """Write ``train`` and ``test`` as headed CSV in ascending time order.
 
-    Times keep six fractional digits and embedded quotes are doubled, so the
+    Times keep six fractional digits, embedded quotes are doubled and
+    surrounding blanks are kept (the CSV writer trims them by default), so the
     files read back to the same rows. Returns the two output paths.
     """
     paths = {}
@@ -71,6 +72,8 @@ def write_split_csv(split: DataFrame, folder: str) -> dict:
             .write.mode("overwrite")
             .option("header", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
             .csv(path)
         )

@@ -61,3 +61,32 @@ def test_ordered_scan_hot_key(spark):
     cols = ["k", "t", "v", "v_cum", "t_prev"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert got.count() == 5000
+
+
+def test_split_csv_round_trip(spark, odd_dir, tmp_path):
+    """The written train and test CSV read back to the same rows, in time order."""
+    import csv
+    import glob
+
+    from pyspark.sql import types as T
+
+    from authwatch.schema import LOGIN_FIELDS
+    from authwatch.sources.tables import login_attempts
+
+    s = split.temporal_split(login_attempts(spark, odd_dir))
+    paths = split.write_split_csv(s, str(tmp_path))
+    schema = T.StructType([T.StructField(c, T.TimestampNTZType() if c == "timestamp" else T.StringType())
+                           for c in LOGIN_FIELDS])
+    for part, path in paths.items():
+        back = (spark.read.schema(schema).option("header", True).option("escape", '"')
+                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+        want = s.where(s.split == part).select(*LOGIN_FIELDS)
+        assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+        stamps = []
+        for f in sorted(glob.glob(f"{path}/part-*.csv")):
+            with open(f, newline="") as fh:
+                rows = list(csv.reader(fh))
+            stamps += [r[0] for r in rows[1:]]
+        present = [x for x in stamps if x]
+        assert present == sorted(present)
+        assert all(len(x) == 26 for x in present)
