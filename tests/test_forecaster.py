@@ -59,3 +59,17 @@ def test_validation_loss_falls(spark):
     losses = [h[2] for h in model.history]
     assert losses[-1] < losses[0]
     assert all(np.isfinite(losses))
+
+
+def test_saved_weights_reload_exactly(spark, tmp_path):
+    seqs, _ = _periodic_sequences(spark, n=120)
+    model = fc.fit(seqs, epochs=1, hidden=4, seed=2, batch=16)
+    path = str(tmp_path / "net")
+    model.save(spark, path)
+    again = fc.ForecasterModel.load(spark, path)
+    assert again.shape == model.shape
+    assert np.array_equal(again.theta, model.theta)
+    a = {r.idx: r.y_hat for r in fc.predict(seqs, model.theta, model.shape).collect()}
+    b = {r.idx: r.y_hat for r in fc.predict(seqs, again.theta, again.shape).collect()}
+    assert a == b
+    assert [r.epoch for r in spark.read.parquet(f"{path}/history").orderBy("epoch").collect()] == [1]
