@@ -2,17 +2,16 @@
 
 For each window ``idx >= L`` the input is the scaled vectors of windows
 ``idx - L .. idx - 1`` and the target is window ``idx``. Instead of a window
-function over the whole series (one partition), each window's vector is sent
-to the L windows that need it, and every target gathers its own L inputs in a
-shuffle keyed by idx. The series is spread over all tasks and the shuffled
-volume is L times the series, independent of the number of log rows.
+function over the whole series (one partition), the series is cut into
+overlapping blocks (see :func:`sliding_sequences`), so it is spread over many
+tasks and shuffled about once, independent of the number of log rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.operators.features import minmax_stats, minmax_with
@@ -27,20 +26,28 @@ def scaled_vectors(series: DataFrame, features=WINDOW_FEATURES, stats: DataFrame
     return mm.select("idx", "window_start", F.array(*[F.col(f"{c}_mm") for c in features]).alias("vec"))
 
 
-def sliding_sequences(vectors: DataFrame, seq_length: int = 10) -> DataFrame:
-    """(idx, window_start, x, y) for every idx >= L, built without a global window."""
+def sliding_sequences(vectors: DataFrame, seq_length: int = 10, block: int = 4096) -> DataFrame:
+    """(idx, window_start, x, y) for every idx >= L, built without a global window.
+
+    The series is cut into blocks of ``block`` consecutive windows; each
+    block also receives copies of the last L windows of the block before it.
+    A trailing frame of L rows within each block then gives every window the
+    L vectors before it, exactly as a window over the whole series would, and
+    only the block's own windows are kept. The shuffle moves the series once
+    plus L rows per block, and no task holds more than ``block + L`` rows.
+    """
     L = int(seq_length)
-    sent = vectors.select(
-        F.explode(F.sequence(F.lit(1), F.lit(L))).alias("_k"), "idx", "vec"
-    ).select((F.col("idx") + F.col("_k")).alias("target"), "_k", "vec")
-    gathered = sent.groupBy("target").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("_k")).alias("o"), F.col("vec").alias("v")))).alias("_xs"),
-        F.count(F.lit(1)).alias("_n"),
+    B = max(int(block), L)
+    own = vectors.select("idx", "window_start", "vec", F.floor(F.col("idx") / B).cast("bigint").alias("_b"),
+                         F.lit(True).alias("_own"))
+    tail = vectors.where(F.pmod(F.col("idx"), F.lit(B)) >= B - L).select(
+        "idx", "window_start", "vec", (F.floor(F.col("idx") / B) + 1).cast("bigint").alias("_b"), F.lit(False).alias("_own")
     )
-    x = gathered.where(F.col("_n") == L).select(
-        F.col("target").alias("idx"), F.transform("_xs", lambda s: s["v"]).alias("x")
+    w = Window.partitionBy("_b").orderBy("idx").rowsBetween(-L, -1)
+    framed = own.unionByName(tail).withColumn("x", F.collect_list("vec").over(w))
+    return framed.where(F.col("_own") & (F.col("idx") >= L)).select(
+        "idx", "window_start", "x", F.col("vec").alias("y")
     )
-    return vectors.where(F.col("idx") >= L).join(x, "idx").select("idx", "window_start", "x", F.col("vec").alias("y"))
 
 
 def lstm_sequences(series: DataFrame, seq_length: int = 10, val_fraction: float = 0.2) -> DataFrame:

@@ -90,3 +90,20 @@ def test_split_csv_round_trip(spark, odd_dir, tmp_path):
         present = [x for x in stamps if x]
         assert present == sorted(present)
         assert all(len(x) == 26 for x in present)
+
+
+def test_sequences_do_not_depend_on_block_size(spark):
+    from pyspark.sql import functions as F
+
+    vectors = spark.range(0, 200).select(
+        F.col("id").alias("idx"),
+        F.timestamp_seconds(F.col("id") * 30).cast("timestamp_ntz").alias("window_start"),
+        F.array((F.col("id") % 7).cast("double"), (F.col("id") * 0.5).cast("double")).alias("vec"),
+    )
+    small = sequences.sliding_sequences(vectors, 10, block=12).collect()
+    big = sequences.sliding_sequences(vectors, 10, block=4096).collect()
+    assert len(small) == 190
+    by_idx = {r.idx: r for r in big}
+    for r in small:
+        assert r.x == by_idx[r.idx].x and r.y == by_idx[r.idx].y
+        assert [v[1] for v in r.x] == [(r.idx - 10 + k) * 0.5 for k in range(10)]
