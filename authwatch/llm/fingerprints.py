@@ -160,13 +160,23 @@ def compare_fingerprints(versions: DataFrame, others: list[str]) -> DataFrame:
     digested = staged(versions.select(F.monotonically_increasing_id().alias("row"), F.struct(F.lit(0).alias("_"), *rest).alias("kept"), *[paragraph_digests(F.coalesce(F.col(t), F.lit(""))).alias(t) for t in texts]), "digests")
     tables = digested.withColumns({f"{t}_cells": cells(F.col(t), base) for t in texts})
     peeled = tables.withColumns({f"{t}_result": peel(subtract(F.col("text_cells"), F.col(f"{t}_cells")), base) for t in others})
-    tried = staged(peeled.select("row", "kept", *[F.size(t).alias(f"{t}_size") for t in texts], *[as_text(F.col(f"{t}_cells")).alias(f"{t}_print") for t in texts], *[F.when(F.col(f"{t}_result.whole"), F.size(f"{t}_result.found")).alias(f"{t}_n") for t in others]), "fingerprints")
-    out = tried
+    whole = {t: F.col(f"{t}_result.whole") for t in others}
+    tried = staged(
+        peeled.select(
+            "row", "kept", *[F.size(t).alias(f"{t}_size") for t in texts], *[as_text(F.col(f"{t}_cells")).alias(f"{t}_print") for t in texts],
+            *[F.when(w, F.size(f"{t}_result.found")).alias(f"{t}_n") for t, w in whole.items()],
+            *[F.when(~w, F.struct(F.col("text").alias("left"), F.col(t).alias("right"))).alias(f"{t}_again") for t, w in whole.items()],
+        ),
+        "fingerprints",
+    )
+    # Only rows with a comparison that needed larger tables are joined with its result.
+    again = " or ".join(f"{t}_n is null" for t in others)
+    late = tried.where(again)
     for t in others:
-        failed = digested.join(tried.where(F.col(f"{t}_n").isNull()).select("row"), "row").select(F.col("row").alias("pair"), F.col("text").alias("left"), F.col(t).alias("right"))
-        larger = staged(differing_paragraphs(failed), "differences")
-        out = out.join(larger.select(F.col("pair").alias("row"), F.col("n").alias(f"{t}_more")), "row", "left")
-    likeness = lambda t: F.coalesce(1 - F.try_divide(F.coalesce(f"{t}_n", f"{t}_more"), F.col("text_size") + F.col(f"{t}_size")), F.lit(1.0))
+        larger = staged(differing_paragraphs(tried.where(f"{t}_n is null").select(F.col("row").alias("pair"), f"{t}_again.*")), "differences")
+        late = late.join(larger.select(F.col("pair").alias("row"), F.col("n").alias(f"{t}_more")), "row", "left").withColumn(f"{t}_n", F.coalesce(f"{t}_n", f"{t}_more").cast("int")).drop(f"{t}_more")
+    out = tried.where(f"not ({again})").unionByName(late)
+    likeness = lambda t: F.coalesce(1 - F.try_divide(F.col(f"{t}_n"), F.col("text_size") + F.col(f"{t}_size")), F.lit(1.0))
     return out.select(*[F.col("kept")[c].alias(c) for c in rest], F.col("text_print").alias("fingerprint"), *[c for t in others for c in (F.col(f"{t}_print").alias(f"{t}_fingerprint"), likeness(t).alias(f"{t}_likeness"))])
 
 

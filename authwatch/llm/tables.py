@@ -15,7 +15,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     reading the table again.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
