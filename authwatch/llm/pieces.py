@@ -177,21 +177,29 @@ def _coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids", decodes_col: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of each whole text in ``ids_col``, which replaces a column of that name.
 
     ``model`` is the content of a model file. A null text has null ids, an empty
-    one none; repeated rows get the same ids.
+    one none; repeated rows get the same ids. With ``decodes_col``, that column
+    tells whether the ids decode to the very same text.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decodes boolean")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _coder(model)
         for batch in texts:
-            parts = [coder.encode(batch.iloc[start : start + 256].tolist()) for start in range(0, len(batch), 256)]
-            yield pd.Series([ids for part in parts for ids in part], dtype=object)
+            ids, decodes = [], []
+            for start in range(0, len(batch), 256):
+                part = batch.iloc[start : start + 256].tolist()
+                found = coder.encode(part)
+                ids += found
+                decodes += [coder.decode(one) == text for one, text in zip(found, part, strict=True)] if decodes_col else [None] * len(part)
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(decodes, dtype=object)})
 
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    packed = docs.select(F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in (ids_col, decodes_col)]).alias("row"), encode(F.col(text_col)).alias("found"))
+    found = [F.col("found.ids").alias(ids_col), *([F.col("found.decodes").alias(decodes_col)] if decodes_col else [])]
+    return packed.select("row.*", *found).drop("_")
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -216,7 +224,5 @@ def default_model() -> bytes:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every text of ``documents``, and whether they decode to the same text."""
-    model = default_model()
-    encoded = encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    decoded = decode_pieces(encoded, model)
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("decodes"))
+    encoded = encode_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), default_model(), decodes_col="decodes")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decodes")
