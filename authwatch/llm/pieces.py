@@ -24,15 +24,17 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from authwatch.sources.tables import read_table
 
 MARK = "▁"
 #: Words and pairs of pieces that a task remembers before it starts anew; they bound its memory.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class PieceCoder:
@@ -185,21 +187,22 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", ids_col
     tells whether the ids decode to the very same text.
     """
 
-    @F.pandas_udf("ids array<int>, decodes boolean")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    rows = docs.drop(ids_col, *([decodes_col] if decodes_col else []))
+    schema = StructType(rows.schema.fields + [StructField(ids_col, ArrayType(IntegerType()))] + ([StructField(decodes_col, BooleanType())] if decodes_col else []))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(model)
-        for batch in texts:
-            ids, decodes = [], []
-            for start in range(0, len(batch), 256):
-                part = batch.iloc[start : start + 256].tolist()
-                found = coder.encode(part)
-                ids += found
-                decodes += [coder.decode(one) == text for one, text in zip(found, part, strict=True)] if decodes_col else [None] * len(part)
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decodes": pd.Series(decodes, dtype=object)})
-
-    packed = docs.select(F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in (ids_col, decodes_col)]).alias("row"), encode(F.col(text_col)).alias("found"))
-    found = [F.col("found.ids").alias(ids_col), *([F.col("found.decodes").alias(decodes_col)] if decodes_col else [])]
-    return packed.select("row.*", *found).drop("_")
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = part.column(text_col).to_pylist()
+                ids = coder.encode(texts)
+                found = [pa.array(ids, pa.list_(pa.int32()))]
+                if decodes_col:
+                    found.append(pa.array([coder.decode(one) == text for one, text in zip(ids, texts, strict=True)]))
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], names=schema.names)
+
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
