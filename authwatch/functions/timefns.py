@@ -37,9 +37,12 @@ def window_start(col, width_s: int) -> Column:
     return from_micros(window_start_micros(col, width_s))
 
 
-def window_start_micros(col, width_s: int) -> Column:
+def window_start_micros(col, width_s: int, anchor: int | None = None) -> Column:
+    """Start of the window that holds ``col``; windows count from ``anchor``, or else anew from each midnight."""
     w = int(width_s) * MICROS
     us = micros(col)
+    if anchor is not None:
+        return us - F.pmod(us - F.lit(int(anchor)), F.lit(w))
     if (86400 * MICROS) % w == 0:
         return us - F.pmod(us, F.lit(w))
     day = us - F.pmod(us, F.lit(86400 * MICROS))

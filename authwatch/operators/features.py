@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.functions import parsing as P
-from authwatch.functions.timefns import MICROS, from_micros, window_start_micros
+from authwatch.functions.timefns import MICROS, from_micros, micros as to_micros, window_start_micros
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
 
 # A year of 30-second windows is about 1.05 million rows; a stray timestamp
 # decades away would create tens of millions of empty windows, so the span is
 # checked before the series is built.
-MAX_WINDOWS = 20_000_000
 
 
 # --------------------------------------------------------------------------- scalers
@@ -118,18 +117,20 @@ _COUNT_COLS = ["failed_attempts", "unique_ips", "unique_usernames", "unique_port
                "http_fails", "https_fails", "ftp_fails", "ssh_fails"]
 
 
+def _bounds(first: int, last: int, width_s: int) -> tuple[int, int]:
+    """Starts of the first and last window when windows count from the first day's midnight."""
+    w = int(width_s) * MICROS
+    midnight = first - first % (86400 * MICROS)
+    return first - (first - midnight) % w, last - (last - midnight) % w
+
+
 def window_bounds(rows: DataFrame, width_s: int):
     """First and last window start (microseconds) over non-null timestamps, or None."""
-    b = rows.where(F.col("timestamp").isNotNull()).agg(
-        F.min(window_start_micros("timestamp", width_s)).alias("lo"),
-        F.max(window_start_micros("timestamp", width_s)).alias("hi"),
-    ).collect()[0]
-    if b["lo"] is None:
-        return None
-    return int(b["lo"]), int(b["hi"])
+    b = rows.agg(F.min(to_micros("timestamp")).alias("lo"), F.max(to_micros("timestamp")).alias("hi")).collect()[0]
+    return None if b["lo"] is None else _bounds(int(b["lo"]), int(b["hi"]), width_s)
 
 
-def window_series(rows: DataFrame, width_s: int = 30, bounds=None, max_windows: int = MAX_WINDOWS) -> DataFrame:
+def window_series(rows: DataFrame, width_s: int = 30, bounds=None) -> DataFrame:
     """The nine features per window, from the first to the last window, gaps as zeros.
 
     Windows with no rows are real rows of the series: they count in every mean,
@@ -147,11 +148,9 @@ def window_series(rows: DataFrame, width_s: int = 30, bounds=None, max_windows:
         ).limit(0)
     lo, hi = bounds
     n = (hi - lo) // w_us + 1
-    if n > max_windows:
-        raise ValueError(f"{n} windows of {width_s}s between the first and last event; check for stray timestamps")
     agg = (
         rows.where(F.col("timestamp").isNotNull())
-        .withColumn("_ws", window_start_micros("timestamp", width_s))
+        .withColumn("_ws", window_start_micros("timestamp", width_s, lo))
         .where((F.col("_ws") >= lo) & (F.col("_ws") <= hi))
         .groupBy("_ws")
         .agg(*_window_aggregates(width_s))
@@ -186,20 +185,15 @@ def multi_width_series(rows: DataFrame, widths=(30, 300, 3600)) -> DataFrame:
     spark = rows.sparkSession
     r = rows.where(F.col("timestamp").isNotNull())
     tagged = r.withColumn("width_s", F.explode(F.array(*[F.lit(int(w)) for w in widths])))
+    b = r.agg(F.min(to_micros("timestamp")).alias("lo"), F.max(to_micros("timestamp")).alias("hi")).collect()[0]
+    bounds = {} if b["lo"] is None else {w: _bounds(int(b["lo"]), int(b["hi"]), w) for w in widths}
     ws = F.lit(None).cast("bigint")
-    for w in widths:
-        ws = F.when(F.col("width_s") == w, window_start_micros("timestamp", w)).otherwise(ws)
+    for w, (lo, _) in bounds.items():
+        ws = F.when(F.col("width_s") == w, window_start_micros("timestamp", w, lo)).otherwise(ws)
     agg = tagged.withColumn("_ws", ws).groupBy("width_s", "_ws").agg(*_window_aggregates(None))
-    b = r.agg(*[F.min(window_start_micros("timestamp", w)).alias(f"lo{w}") for w in widths],
-              *[F.max(window_start_micros("timestamp", w)).alias(f"hi{w}") for w in widths]).collect()[0]
     spines = []
-    for w in widths:
-        lo, hi = b[f"lo{w}"], b[f"hi{w}"]
-        if lo is None:
-            continue
+    for w, (lo, hi) in bounds.items():
         n = (int(hi) - int(lo)) // (w * MICROS) + 1
-        if n > MAX_WINDOWS:
-            raise ValueError(f"{n} windows of {w}s; check for stray timestamps")
         spines.append(spark.range(0, n).select(F.lit(int(w)).alias("width_s"), (F.lit(int(lo)) + F.col("id") * F.lit(w * MICROS)).alias("_ws")))
     if not spines:
         spine = spark.createDataFrame([], "width_s int, _ws bigint")

@@ -73,7 +73,7 @@ def heavy_hitter_ips(attempts: DataFrame, share: float = 0.01, k: int = 2000) ->
     """Addresses with at least ``share`` of all failures, from merged Misra-Gries summaries.
 
     With ``k`` counters the estimate undercounts by at most F / (k + 1). An
-    address is reported when its estimate reaches ``share - 1 / (2 (k + 1))``
+    address is reported when its estimate reaches ``share - 1 / (k + 1)``
     of F, so every address at ``share`` is reported and none far below it.
     """
     a = one_per_attempt(attempts, "ip_address", "login_status")
@@ -82,7 +82,7 @@ def heavy_hitter_ips(attempts: DataFrame, share: float = 0.01, k: int = 2000) ->
     schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
     partial = fails.mapInPandas(_misra_gries(int(k)), schema)
     merged = partial.groupBy("key").agg(F.sum("n").alias("est_failures"))
-    floor = (float(share) - 0.5 / (int(k) + 1)) * total
+    floor = (float(share) - 1.0 / (int(k) + 1)) * total
     return merged.where(F.col("est_failures") >= F.lit(floor)).select(
         F.col("key").alias("ip_address"),
         F.col("est_failures").cast("bigint"),

@@ -50,9 +50,11 @@ def ip_source_truth(train_rows: DataFrame) -> DataFrame:
 
 def window_source_truth(series: DataFrame, train_rows: DataFrame, width_s: int = 30) -> DataFrame:
     """-1 for each window of the series holding a train row from the attack feed."""
+    # Windows count on from the first of the series.
+    first = series.agg(F.min(to_micros("window_start"))).first()[0]
     attacks = (
         train_rows.where(F.col("timestamp").isNotNull() & (F.col("source") == "attack"))
-        .groupBy(window_start_micros("timestamp", width_s).alias("_ws"))
+        .groupBy(window_start_micros("timestamp", width_s, first or 0).alias("_ws"))
         .agg(F.count(F.lit(1)).alias("attack_rows"))
     )
     s = series.select("window_start", to_micros("window_start").alias("_ws"))

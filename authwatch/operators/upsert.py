@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,14 @@ from authwatch.schema import ATTEMPT_COLUMNS
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path``; other read errors are raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:  # a missing path raises an analysis error
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def batch_dates(attempts: DataFrame) -> list:
@@ -59,15 +63,15 @@ def apply_batch(spark: SparkSession, attempts: DataFrame, day: datetime.date, ta
 
 
 def merge_login_batches(attempts: DataFrame, target: str, log: str | None = None) -> DataFrame:
-    """Apply every daily batch not yet logged, in date order, and return the target table."""
+    """Apply every daily batch in date order and return the target table.
+
+    Days applied before are applied again: ids already held are left out, and
+    rows that arrived later for such a day are added.
+    """
     spark = attempts.sparkSession
     log = log or f"{target.rstrip('/')}_batches"
-    done = set()
-    if _exists(spark, log):
-        done = {r.batch_date for r in spark.read.parquet(log).select("batch_date").distinct().collect()}
     for day in batch_dates(attempts):
-        if day not in done:
-            apply_batch(spark, attempts, day, target, log)
+        apply_batch(spark, attempts, day, target, log)
     if not _exists(spark, target):
         return attempts.select(*ATTEMPT_COLUMNS).limit(0).withColumn("batch_date", F.lit(None).cast("date"))
     return spark.read.parquet(target).select(*ATTEMPT_COLUMNS, "batch_date")

@@ -80,7 +80,9 @@ def targeted_usernames(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- data quality
 
 def cast_login_types(spark: SparkSession, folder: str) -> DataFrame:
-    typed, _quarantine = quality.cast_login_types(t.login_attempts(spark, folder))
+    """Typed logins; rows with unreadable port text are written to a quarantine table in the work folder."""
+    typed, quarantine = quality.cast_login_types(t.login_attempts(spark, folder))
+    quarantine.write.parquet(fresh_path(spark, "unreadable-ports"))
     return typed
 
 

@@ -14,7 +14,7 @@ names, so it runs in a single pass over the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.schema import LOGIN_FIELDS
@@ -22,8 +22,8 @@ from authwatch.schema import LOGIN_FIELDS
 _FIELDS_DDL = ", ".join(f"{name} STRING" for name in LOGIN_FIELDS)
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 # A quoted field with doubled quotes inside; removing these leaves only separators
-# that split fields.
-_QUOTED = r'"(?:[^"]|"")*"'
+# that split fields. Possessive, so that very long fields don't exhaust the stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 _PORT = r"^-?[0-9]+(\.0)?$"
 
@@ -99,6 +99,17 @@ def parse_login_lines(lines: DataFrame, known_files: DataFrame | None = None) ->
     return typed, quarantine
 
 
+def read_login_files(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files below ``path`` as login rows: the seven fields bound by position, and the file's ``source``.
+
+    Fields stay text except ``timestamp``, which is null if unreadable; empty
+    fields are null. ``source`` is null for files not named after a feed.
+    """
+    rows = spark.read.options(header=True, enforceSchema=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_OPTIONS).schema(_FIELDS_DDL).csv(path)
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    return rows.select(source_of(name).alias("source"), F.expr("try_cast(timestamp AS TIMESTAMP_NTZ)").alias("timestamp"), *LOGIN_FIELDS[1:])
+
+
 def write_ingest(typed: DataFrame, quarantine: DataFrame, folder: str) -> dict:
     """Write the typed table and the quarantine below ``folder``; returns both paths."""
     paths = {"typed": f"{folder.rstrip('/')}/login_table", "quarantine": f"{folder.rstrip('/')}/quarantine"}
