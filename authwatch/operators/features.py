@@ -9,26 +9,34 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.functions import parsing as P
 from authwatch.functions.timefns import MICROS, from_micros, micros as to_micros, window_start_micros
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
+from authwatch.session import stored
 
-# A year of 30-second windows is about 1.05 million rows; a stray timestamp
-# decades away would create tens of millions of empty windows, so the span is
-# checked before the series is built.
+#: The login columns that per-address and per-window features are made of.
+IP_INPUT = ["ip_address", "login_status"]
+WINDOW_INPUT = ["timestamp", "username", "ip_address", "port", "protocol", "login_status"]
 
 
 # --------------------------------------------------------------------------- scalers
 
 def standard_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row: ``<c>_mean`` and ``<c>_sd`` (population) per column."""
-    return df.agg(
-        *[F.avg(c).alias(f"{c}_mean") for c in cols],
-        *[F.stddev_pop(c).alias(f"{c}_sd") for c in cols],
-    )
+    kinds = dict(df.dtypes)
+
+    def deviation(c: str) -> Column:
+        if kinds[c] not in ("int", "bigint"):
+            return F.stddev_pop(c)
+        # From exact sums, so that the last digits don't depend on partitioning.
+        x = F.col(c).cast("decimal(19,0)")
+        n, total, squares = F.count(c), F.sum(x), F.sum((x * x).cast("decimal(28,0)"))
+        return F.sqrt((squares * n.cast("decimal(19,0)") - total * total).cast("double")) / F.nullif(n, F.lit(0))
+
+    return df.agg(*[F.avg(c).alias(f"{c}_mean") for c in cols], *[deviation(c).alias(f"{c}_sd") for c in cols])
 
 
 def standardize_with(df: DataFrame, stats: DataFrame, cols: Sequence[str], suffix: str = "_z") -> DataFrame:
@@ -167,7 +175,7 @@ def window_series(rows: DataFrame, width_s: int = 30, bounds=None) -> DataFrame:
 
 def window_feature_table(train_rows: DataFrame, width_s: int = 30) -> DataFrame:
     """The gap-free series of the train split with the standardised feature vector."""
-    series = window_series(train_rows, width_s).cache()
+    series = stored(window_series(train_rows, width_s), "windows")
     stats = standard_stats(series, WINDOW_FEATURES)
     z = standardize_with(series, stats, WINDOW_FEATURES)
     return z.select(

@@ -32,9 +32,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authwatch.functions.timefns import from_micros, micros
 from authwatch.session import shuffle_partitions, work_dir
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+#: Stands for a null time while times are numbers, so that the column stays one of integers.
+_NO_TIME = -(2**63) + 1
 
 
 def _same(a, b) -> bool:
@@ -90,7 +93,7 @@ def _local_pass(keys, sums, lags, sum_integral, lag_integral):
                 pdf[f"{s}_cum"] = cum.astype("int64") if sum_integral[s] else cum.astype("float64")
                 carry_sum[s] = pdf[f"{s}_cum"].iloc[-1]
             for c in lags:
-                prev = pdf[c].shift(1)
+                prev = (pdf[c].astype("Int64") if lag_integral[c] else pdf[c]).shift(1)
                 prev = prev.where(~changed, None)
                 if continuing:
                     prev.iloc[0] = carry_lag[c]
@@ -141,6 +144,9 @@ def ordered_scan(
     if distinct_first:
         ranged = ranged.distinct()
     ranged = ranged.sortWithinPartitions(*key_cols, *order)
+    # Python gets times as microseconds, since pandas can't hold those after 2262.
+    times = [f.name for f in ranged.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    ranged = ranged.withColumns({c: F.coalesce(micros(c), F.lit(_NO_TIME)) for c in times})
 
     schema = ranged.schema
     types = {f.name: f.dataType for f in schema.fields}
@@ -205,4 +211,5 @@ def ordered_scan(
                 f"{c}_prev", F.when(F.col("_rn") == 0, F.col(f"_carry_{c}")).otherwise(F.col(f"{c}_prev"))
             )
         result = result.drop(*[f"_add_{s}" for s in sums], *[f"_carry_{c}" for c in lags])
-    return result.drop("_first", "_pid", "_rn")
+    times += [f"{c}_prev" for c in lags if c in times]
+    return result.withColumns({c: from_micros(F.nullif(F.col(c), F.lit(_NO_TIME))) for c in times}).drop("_first", "_pid", "_rn")

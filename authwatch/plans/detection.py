@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from authwatch.operators import features, forecaster, forest, quantiles, sequences, split
 from authwatch.operators.scan import ordered_scan
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
-from authwatch.session import fresh_path, work_dir
+from authwatch.session import fresh_path, stored
 from authwatch.sources import tables as t
 
 
@@ -23,22 +23,18 @@ def _settings(spark: SparkSession, folder: str, setting_id: int = 1) -> dict:
 
 
 def _train_test(spark: SparkSession, folder: str, train_fraction: float):
-    work_dir(spark)
-    s = split.temporal_split(t.login_attempts(spark, folder), train_fraction).checkpoint(eager=True)
-    return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
+    train, test = split.train_and_test(t.login_attempts(spark, folder), train_fraction, features.WINDOW_INPUT)
+    return stored(train, "train"), test
 
 
 def ip_features(train: DataFrame) -> DataFrame:
-    """(ip_address, failed_z, successful_z, _v) with _v the feature vector, checkpointed."""
-    table = features.ip_feature_table(train)
-    return table.select(
-        "ip_address", "failed_z", "successful_z", F.array("failed_z", "successful_z").alias("_v")
-    ).checkpoint(eager=True)
+    """The per-address feature table and the feature vector _v, checkpointed."""
+    return features.ip_feature_table(train).withColumn("_v", F.array("failed_z", "successful_z")).checkpoint(eager=True)
 
 
 def window_features(train: DataFrame, width_s: int) -> DataFrame:
-    table = features.window_feature_table(train, width_s)
-    return table.select("window_start", "idx", F.col("features_z").alias("_v")).checkpoint(eager=True)
+    """The per-window feature table, its feature vector named _v, checkpointed."""
+    return features.window_feature_table(train, width_s).withColumnRenamed("features_z", "_v").checkpoint(eager=True)
 
 
 def _fit_score_save(rows: DataFrame, key: str, s: dict, model_dir: str, stats: DataFrame) -> DataFrame:
@@ -55,7 +51,7 @@ def ip_forest_job(spark: SparkSession, folder: str, model_dir: str | None = None
     s = _settings(spark, folder, setting_id)
     train, _ = _train_test(spark, folder, float(s["train_fraction"]))
     rows = ip_features(train)
-    stats = features.standard_stats(features.ip_counts(train), IP_FEATURES)
+    stats = features.standard_stats(rows, IP_FEATURES)
     out = _fit_score_save(rows, "ip_address", s, model_dir or fresh_path(spark, "ip_forest"), stats)
     return out.select("ip_address", "failed_z", "successful_z", "score", F.col("label").cast("int"))
 
@@ -66,7 +62,7 @@ def time_forest_job(spark: SparkSession, folder: str, model_dir: str | None = No
     train, _ = _train_test(spark, folder, float(s["train_fraction"]))
     width = int(s["time_window_s"])
     rows = window_features(train, width)
-    stats = features.standard_stats(features.window_series(train, width), WINDOW_FEATURES)
+    stats = features.standard_stats(rows, WINDOW_FEATURES)
     out = _fit_score_save(rows, "idx", s, model_dir or fresh_path(spark, "time_forest"), stats)
     return out.select("window_start", "idx", "score", F.col("label").cast("int"))
 
@@ -125,7 +121,7 @@ def forest_outlier_recall(spark: SparkSession, folder: str, setting_id: int = 1)
     )
     model = forest.fit_forest(rows, "_v", "ip_address", int(s["n_trees"]), int(s["max_samples"]), int(s["random_state"]))
     scored = forest.score_forest(rows, model, "_v").select("ip_address", "planted", "score")
-    return rank_descending(scored, "score", "score_rank")
+    return rank_descending(scored, "score", "score_rank").select("ip_address", "planted", "score", "score_rank")
 
 
 def rank_descending(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, sketches, split, truth, upsert
-from authwatch.session import fresh_path
+from authwatch.session import fresh_path, stored
 from authwatch.sources import csv_lines
 from authwatch.sources import tables as t
 
@@ -96,13 +96,14 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- split and detector features
 
-def _split(spark: SparkSession, folder: str, train_fraction: float = 0.8) -> DataFrame:
-    return split.temporal_split(t.login_attempts(spark, folder), train_fraction)
+def _train_test(spark: SparkSession, folder: str, columns: list[str]):
+    return split.train_and_test(t.login_attempts(spark, folder), 0.8, columns)
 
 
-def _train_test(spark: SparkSession, folder: str):
-    s = _split(spark, folder)
-    return s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
+def _train_windows_input(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    """The train rows behind the window features, stored since the series reads them twice."""
+    train, _ = _train_test(spark, folder, [*features.WINDOW_INPUT, *more])
+    return stored(train, "train")
 
 
 def split_train_test(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -111,23 +112,23 @@ def split_train_test(spark: SparkSession, folder: str, out_dir: str | None = Non
     Without ``out_dir`` the files go to a fresh folder below the session's
     work folder.
     """
-    s = _split(spark, folder)
+    s = split.temporal_split(t.login_attempts(spark, folder))
     split.write_split_csv(s, out_dir or fresh_path(spark, "split"))
     return s
 
 
 def ip_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    train, _ = _train_test(spark, folder)
+    train, _ = _train_test(spark, folder, features.IP_INPUT)
     return features.ip_feature_table(train)
 
 
 def ip_features_test_scaled(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _train_test(spark, folder)
+    train, test = _train_test(spark, folder, features.IP_INPUT)
     return features.ip_features_scaled_by(test, train)
 
 
 def window_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    train, _ = _train_test(spark, folder)
+    train = _train_windows_input(spark, folder)
     return features.window_feature_table(train, 30)
 
 
@@ -137,27 +138,27 @@ def window_features_multi_width(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_truth_labels(spark: SparkSession, folder: str) -> DataFrame:
-    train, _ = _train_test(spark, folder)
+    train = _train_windows_input(spark, folder)
     return truth.window_truth_labels(features.window_series(train, 30))
 
 
 def window_source_truth(spark: SparkSession, folder: str) -> DataFrame:
-    train, _ = _train_test(spark, folder)
+    train = _train_windows_input(spark, folder, "source")
     return truth.window_source_truth(features.window_series(train, 30), train, 30)
 
 
 def ip_truth_labels(spark: SparkSession, folder: str) -> DataFrame:
-    train, test = _train_test(spark, folder)
+    train, test = _train_test(spark, folder, features.IP_INPUT)
     return truth.ip_truth_labels(train, test)
 
 
 def ip_source_truth(spark: SparkSession, folder: str) -> DataFrame:
-    train, _ = _train_test(spark, folder)
+    train, _ = _train_test(spark, folder, ["ip_address", "source"])
     return truth.ip_source_truth(train)
 
 
 def lstm_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    train, _ = _train_test(spark, folder)
+    train = _train_windows_input(spark, folder)
     return sequences.lstm_sequences(features.window_series(train, 30), 10, 0.2)
 
 

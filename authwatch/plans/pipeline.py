@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from authwatch.operators import evaluation, features, forecaster, forest, quantiles, sequences, split, truth
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
-from authwatch.session import fresh_path, work_dir
+from authwatch.session import fresh_path, stored
 from authwatch.sources import csv_lines
 from authwatch.sources import tables as t
 
@@ -123,9 +123,8 @@ def _verdicts(scored: dict, ip_truth: DataFrame, window_truth: DataFrame, run_ba
 
 
 def _split(attempts: DataFrame, s: dict):
-    work_dir(attempts.sparkSession)
-    sp = split.temporal_split(attempts, float(s["train_fraction"])).checkpoint(eager=True)
-    return sp.where(F.col("split") == "train"), sp.where(F.col("split") == "test")
+    train, test = split.train_and_test(attempts, float(s["train_fraction"]), ["source", *features.WINDOW_INPUT])
+    return stored(train, "train"), stored(test, "test")
 
 
 def run_detection(attempts: DataFrame, s: dict, model_dir: str, setting_id: int = 1) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from authwatch.operators import features, sequences, split, truth
 from authwatch.plans import jobs
+from authwatch.sources.tables import login_attempts
 from conftest import assert_same_as_sql
 
 CASES = [
@@ -107,3 +111,52 @@ def test_sequences_do_not_depend_on_block_size(spark):
     for r in small:
         assert r.x == by_idx[r.idx].x and r.y == by_idx[r.idx].y
         assert [v[1] for v in r.x] == [(r.idx - 10 + k) * 0.5 for k in range(10)]
+
+
+def test_train_and_test_equal_the_numbered_split(spark, odd_dir, small_dir):
+    for folder in (odd_dir, small_dir):
+        a = login_attempts(spark, folder)
+        for fraction in (0.0, 0.8, 1.0):
+            numbered = split.temporal_split(a, fraction)
+            for part, rows in zip(("train", "test"), split.train_and_test(a, fraction, ["source"])):
+                want = {r.attempt_id for r in numbered.where(F.col("split") == part).select("attempt_id").collect()}
+                got = [r.attempt_id for r in rows.collect()]
+                assert len(got) == len(want) and set(got) == want
+
+
+def test_split_ties_nulls_and_far_times(spark):
+    """Rows made up for the test: one source of equal times, one of null and far times, one of a single row."""
+    columns = "attempt_id bigint, source string, timestamp timestamp_ntz"
+    same, far = datetime(2025, 3, 3, 1), datetime(9999, 12, 31)
+    rows = [(i, "tied", same) for i in range(50)] * 2 + [(100, "far", far), (101, "far", None), (102, "far", same), (103, None, far)]
+    a = spark.createDataFrame(rows, columns)
+    for c in split.ATTEMPT_COLUMNS:
+        if c not in a.columns:
+            a = a.withColumn(c, F.lit(None).cast("timestamp_ntz" if c == "received_at" else "string"))
+    train, test = split.train_and_test(a, 0.8, ["timestamp"])
+    assert sorted(r.attempt_id for r in train.collect()) == [*range(40), 100, 102]
+    assert sorted(r.attempt_id for r in test.collect()) == [*range(40, 50), 101, 103]
+    pos = {r.attempt_id: (r.split, r.pos) for r in split.temporal_split(a, 0.8).select("attempt_id", "split", "pos").collect()}
+    assert [pos[i] for i in (0, 49, 102, 100, 101, 103)] == [("train", 0), ("test", 49), ("train", 0), ("train", 1), ("test", 2), ("test", 0)]
+
+
+def test_ordered_scan_keeps_far_and_null_times(spark):
+    from authwatch.operators.scan import ordered_scan
+
+    rows = [("a", 1, datetime(9999, 12, 31, 23, 59, 59, 999999)), ("a", 2, None), ("b", 3, datetime(2025, 3, 3))]
+    df = spark.createDataFrame(rows, "k string, v bigint, t timestamp_ntz")
+    got = ordered_scan(df, ["k"], [F.col("v").asc()], sums=["v"]).collect()
+    assert sorted((r.k, r.v, r.t) for r in got) == rows
+    assert {r.v: r.v_cum for r in got} == {1: 1, 2: 3, 3: 3}
+
+
+def test_deviation_does_not_depend_on_partitioning(spark):
+    df = spark.range(5000).select((F.xxhash64("id") % 1000 + 10**6).alias("x"))
+    found = {features.standard_stats(df.repartition(n), ["x"]).first().x_sd for n in (1, 3, 7)}
+    assert len(found) == 1
+    assert abs(found.pop() - df.agg(F.stddev_pop("x")).first()[0]) < 1e-6
+
+
+def test_feature_plans_do_not_sort_or_use_python(spark, small_dir):
+    plan = jobs.ip_feature_table(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "InPandas" not in plan and "SortMergeJoin" not in plan
