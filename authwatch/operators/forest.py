@@ -33,11 +33,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from authwatch.operators.quantiles import exact_percentile
+from authwatch.session import stored
 
 EULER_GAMMA = 0.5772156649
 
@@ -147,19 +148,17 @@ def fit_forest(
         raise ValueError("cannot fit an isolation forest on no rows")
     n_features = len(base.select("_x").first()["_x"])
     m = min(int(max_samples), n)
-    per_tree = base.select(
-        "_k", "_x", F.explode(F.sequence(F.lit(0), F.lit(int(n_trees) - 1))).alias("tree_id")
-    ).withColumn("tree_id", F.col("tree_id").cast("int")).withColumn(
-        "_u", F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), F.lit("forest_sample"), F.col("tree_id"), F.col("_k")), 11)
-        .cast("double") / F.lit(float(2 ** 53))
-    )
+    def draw(tree: Column) -> Column:
+        u = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), F.lit("forest_sample"), tree, F.col("_k")), 11)
+        return F.struct(tree.alias("tree_id"), (u.cast("double") / F.lit(float(2 ** 53))).alias("_u"))
+
+    draws = F.transform(F.sequence(F.lit(0), F.lit(int(n_trees) - 1)), draw)
     bound = min(1.0, oversample * m / n)
     while True:
-        cand = per_tree.where(F.col("_u") < F.lit(bound)) if bound < 1.0 else per_tree
-        if bound >= 1.0:
-            break
-        full = cand.groupBy("tree_id").count().where(F.col("count") >= m).count()
-        if full == int(n_trees):
+        # Only the trees that a row is drawn for become rows.
+        drawn = F.filter(draws, lambda d: d["_u"] < F.lit(bound))
+        cand = stored(base.select("_k", "_x", F.inline(drawn)), "tree-samples")
+        if bound >= 1.0 or cand.groupBy("tree_id").count().where(F.col("count") >= m).count() == int(n_trees):
             break
         bound = min(1.0, bound * 2.0)
     # Keep the m smallest draws per tree: a group of at most oversample * m rows.
