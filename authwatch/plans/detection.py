@@ -56,6 +56,15 @@ def ip_forest_job(spark: SparkSession, folder: str, model_dir: str | None = None
     return out.select("ip_address", "failed_z", "successful_z", "score", F.col("label").cast("int"))
 
 
+def ip_forest_job_high_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-address forest with the stored settings 3, which expect a tenth of the addresses to be anomalies.
+
+    Attackers with equal counts share one score. Where they are more than the
+    contamination share, none lies above the threshold; this setting leaves room.
+    """
+    return ip_forest_job(spark, folder, setting_id=3)
+
+
 def time_forest_job(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
     """Fit on the train split's window features (empty windows included), score and label every window."""
     s = _settings(spark, folder, setting_id)

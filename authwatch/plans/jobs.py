@@ -172,6 +172,10 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.classification_report(t.detector_verdicts(spark, folder))
 
 
+def anomaly_progression(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.anomaly_progression(t.detector_verdicts(spark, folder))
+
+
 def evaluate_detectors(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.evaluate_detectors(t.detector_verdicts(spark, folder))
 

@@ -19,6 +19,7 @@ CASES = [
     (jobs.label_distribution, evaluation.LABEL_DISTRIBUTION_SQL),
     (jobs.percentile_labels, evaluation.PERCENTILE_LABELS_SQL),
     (jobs.flag_rate_by_setting, evaluation.FLAG_RATE_BY_SETTING_SQL),
+    (jobs.anomaly_progression, evaluation.ANOMALY_PROGRESSION_SQL),
 ]
 
 

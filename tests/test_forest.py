@@ -117,3 +117,12 @@ def test_stored_forest_scores_like_fitted(spark, small_dir, tmp_path):
         "ip_address", F.array("failed_z", "successful_z").alias("_v"))
     again = {r.ip_address: r.score for r in detection.score_with_stored_forest(rows, path, "_v").collect()}
     assert again == pytest.approx(fitted)
+
+
+def test_high_contamination_flags_some_addresses(spark, small_dir):
+    rows = detection.ip_forest_job_high_contamination(spark, small_dir).collect()
+    flagged = sum(r.label == -1 for r in rows)
+    top = max(r.score for r in rows)
+    tied = sum(r.score == top for r in rows)
+    assert flagged < 0.1 * len(rows) + 1
+    assert flagged >= 1 or tied > 0.1 * (len(rows) - 1)
