@@ -24,7 +24,9 @@ from authwatch.operators.dedupe import one_per_attempt
 
 
 def _distinct_estimate(col, lg_k: int):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    # Sketches pass over empty strings, so they get hashes; nulls don't count.
+    value = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), lg_k)).cast("double")
 
 
 def approx_distinct_per_window(attempts: DataFrame, width_s: int = 30, lg_k: int = 14) -> DataFrame:

@@ -91,3 +91,12 @@ def test_failure_quantiles(spark, which):
         below = sum(1 for n in per_ip if n < v)
         at_or_below = sum(1 for n in per_ip if n <= v)
         assert below - tol <= q * A <= at_or_below + tol
+
+
+def test_distinct_estimates_count_empty_text_but_not_null(spark):
+    from pyspark.sql import functions as F
+
+    from authwatch.operators.sketches import _distinct_estimate
+
+    rows = spark.createDataFrame([("",), ("a",), (None,), ("",)], "x string")
+    assert rows.agg(F.round(_distinct_estimate("x", 14))).first()[0] == 2
