@@ -1,8 +1,10 @@
-"""Boilerplate lines: lines that stand on a large share of the pages of one site.
+"""Boilerplate lines: lines that stand on many pages of one site.
 
 Menus, notices and footers repeat within a site but differ between sites. So a
 line is judged by its site alone: the pages that hold it, divided by all pages
-of the site. Exact copies of a page count as one page on both sides.
+of the site. Exact copies of a page count as one page on both sides. Some of
+these lines stand on every page and others on few, so a hundredth is enough; in
+small sites a least number of pages keeps lines that recur by chance.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def _line_id(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``(site, lines)``: hashes of the lines on more than ``ratio`` of a site's pages, and on ``min_pages`` at least.
 
     A site has at most (lines of a mean page) / ``ratio`` of them.
@@ -35,7 +37,7 @@ def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", rat
     return frequent.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.1, min_pages: int = 5, content: float = 0.5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.01, min_pages: int = 5, content: float = 0.5) -> DataFrame:
     """Remove boilerplate lines from every text; all rows stay.
 
     Boilerplate surrounds the content of a page. A page that would keep less
@@ -52,8 +54,10 @@ def drop_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", rati
     columns = [c for c in docs.columns if c != "lines_dropped"]
     packed = docs.select(F.struct(*columns).alias("row"), site.alias("site"), F.col(text_col).alias("text"))
     joined = packed.join(frequent, F.col("site").eqNullSafe(F.col("of")), "left")
-    rest = F.when(F.col("drop").isNull(), _lines(F.col("text"))).otherwise(F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("drop", _line_id(line))))
-    cut = joined.withColumn("rest", rest).withColumn("cut", F.array_join("rest", "\n"))
+    # A site can have thousands of such lines, and a page only few of them.
+    own = joined.withColumn("own", F.array_intersect(F.transform(_lines(F.col("text")), _line_id), "drop"))
+    rest = F.when(F.col("drop").isNull(), _lines(F.col("text"))).otherwise(F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("own", _line_id(line))))
+    cut = own.withColumn("rest", rest).withColumn("cut", F.array_join("rest", "\n"))
     good = F.length("cut") >= F.lit(content) * F.length("text")
     dropped = F.when(good, F.size(_lines(F.col("text"))) - F.size("rest")).otherwise(0)
     kept = [F.when(good, F.col("cut")).otherwise(F.col("text")).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns]

@@ -78,6 +78,13 @@ def test_boilerplate_lines_go_and_copies_stay(spark, odd):
     assert same.drop("lines_dropped").exceptAll(odd).count() == 0 and same.count() == 8
 
 
+def test_boilerplate_lines_of_any_frequency_go(spark):
+    every = {"Menu": 2, "Share this page": 12, "Subscribe to our letter": 40, "Printed by chance": 200}
+    pages = [(i, "\n".join([*(line for line, n in every.items() if i % n == 0), f"This is what page {i} says about topic {i}, at some length"])) for i in range(600)]
+    out = {r.doc_id: r.text.split("\n")[:-1] for r in boilerplate.drop_boilerplate(_docs(spark, pages), F.col("source")).collect()}
+    assert {line for lines in out.values() for line in lines} == {"Printed by chance"} and len(out) == 600
+
+
 def test_repeated_passages_go_from_later_documents(spark, odd):
     passage = " ".join(f"word{i}" for i in range(60)) + "."
     texts = [(1, f"First begins. {passage} First ends."), (2, f"Second begins. {passage} Second ends."), (3, "Short. Short.")]
