@@ -37,12 +37,11 @@ def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", rat
     return frequent.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.01, min_pages: int = 5, content: float = 0.5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Remove boilerplate lines from every text; all rows stay.
 
-    Boilerplate surrounds the content of a page. A page that would keep less
-    than the share ``content`` of its characters is a copy of other pages, not
-    boilerplate, and stays whole: removing copies is another operator's task.
+    A page that has nothing but boilerplate stays whole, so that no text is lost
+    altogether.
 
     Returns the columns of ``docs`` with new texts, and ``lines_dropped``, which
     replaces a column of that name. Lines are compared without surrounding
@@ -58,7 +57,7 @@ def drop_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", rati
     own = joined.withColumn("own", F.array_intersect(F.transform(_lines(F.col("text")), _line_id), "drop"))
     rest = F.when(F.col("drop").isNull(), _lines(F.col("text"))).otherwise(F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("own", _line_id(line))))
     cut = own.withColumn("rest", rest).withColumn("cut", F.array_join("rest", "\n"))
-    good = F.length("cut") >= F.lit(content) * F.length("text")
+    good = F.exists("rest", lambda line: F.trim(line) != "")
     dropped = F.when(good, F.size(_lines(F.col("text"))) - F.size("rest")).otherwise(0)
     kept = [F.when(good, F.col("cut")).otherwise(F.col("text")).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns]
     return cut.select(*kept, dropped.alias("lines_dropped"))

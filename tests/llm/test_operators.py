@@ -85,6 +85,13 @@ def test_boilerplate_lines_of_any_frequency_go(spark):
     assert {line for lines in out.values() for line in lines} == {"Printed by chance"} and len(out) == 600
 
 
+def test_short_pages_lose_their_boilerplate(spark):
+    menu = "\n".join(f"Menu entry number {i} of this site" for i in range(30))
+    pages = [(i, f"{menu}\nPage {i}") for i in range(20)] + [(99, menu)]
+    out = {r.doc_id: (r.text, r.lines_dropped) for r in boilerplate.drop_boilerplate(_docs(spark, pages), F.col("source")).collect()}
+    assert out == {i: (f"Page {i}", 30) for i in range(20)} | {99: (menu, 0)}
+
+
 def test_repeated_passages_go_from_later_documents(spark, odd):
     passage = " ".join(f"word{i}" for i in range(60)) + "."
     texts = [(1, f"First begins. {passage} First ends."), (2, f"Second begins. {passage} Second ends."), (3, "Short. Short.")]
