@@ -103,6 +103,13 @@ def test_repeated_passages_go_from_later_documents(spark, odd):
     assert passages.drop_repeated_passages(odd).count() == 8
 
 
+def test_short_copies_and_repeated_lines_go(spark):
+    texts = [(1, "A short note."), (2, "A short note."), (3, "今日は晴れです\n明日は雨です"), (4, "明日は雨です\n昨日は雪でした"), (5, "A short note. Then something new."), (6, "Yes. It is. "), (7, "New here. Yes. It is. And more.")]
+    out = {r.doc_id: r.text for r in passages.drop_repeated_passages(_docs(spark, texts)).collect()}
+    assert out[2] == "" and out[4] == "昨日は雪でした" and out[5] == texts[4][1]
+    assert out[7].split() == "New here. And more.".split() and all(out[i] == texts[i - 1][1] for i in (1, 3, 6))
+
+
 def test_languages_are_told_apart(spark, odd):
     rng = random.Random(1)
     words = {"a": "the of and with house water".split(), "b": "der die und mit haus wasser".split(), "c": "el la y con casa agua".split()}
