@@ -31,8 +31,15 @@ def _row(docs: DataFrame) -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text is null, has no letter or could be of several languages alike."""
-    found = identify_languages(docs.select(_row(docs), "text"), learn_languages(docs))
+    """Drop documents whose text is null, has no letter or could be of several languages alike.
+
+    The languages are learned from ``lang``. Where no text has one, nothing tells
+    languages apart, and only texts that are null or have no letter go.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs.select(_row(docs), "text"), model)
     return found.where("lang_pred <> 'und' and not ambiguous").select("row.*")
 
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from authwatch.llm import boilerplate, fingerprints, languages, mixing, near_text, near_vectors, passages, pieces, shards, warc
 
 DOCS = "doc_id long, text string, lang string, source string, copy int, score double, row string"
@@ -125,6 +126,12 @@ def test_languages_are_told_apart(spark, odd):
     assert min((apart[i] != apart[j]).sum() for i in range(40) for j in range(i)) >= 6
 
 
+def test_unlabelled_documents_stay(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert sorted(r.text[:10] for r in kept.collect()) == ["long text.", "no id", "same words", "same words"] and kept.columns == odd.columns
+
+
 def test_fingerprints_find_the_differing_paragraphs(spark):
     lines = [f"paragraph {i}" for i in range(400)]
     rows = [(1, "\n".join(lines), "\n".join(lines[:399])), (2, "\n".join(lines), "nothing alike"), (3, None, ""), (4, "a\nb", "b\na")]
