@@ -2,7 +2,8 @@
 
 The reader checks every record. Where a check fails, it looks for the next
 compressed member or version line that starts a sound record, goes on there, and
-reports the bytes between as a gap.
+reports the bytes between as a gap. Of a damaged member, it keeps the sound
+records among what can be unpacked.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -32,7 +34,9 @@ READ_SCHEMA = "archive string, start long, end long, kind string, record_id stri
 _ARROW = pa.schema([("archive", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("record_id", pa.string()), ("uri", pa.string()), ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
 
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _END = b"\r\n\r\n"
+_ALGORITHMS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 
 
 def record_bytes(record_id: str, uri: str | None, payload: bytes, digest: str, date: str, refers_to: str | None = None) -> bytes:
@@ -96,16 +100,26 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
     members.write.option("lineSep", "\x00").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
-def _hex(digest: str) -> str:
-    """A SHA-1 in lower-case hex, from ``sha1:`` and base 32 or hex."""
-    bare = digest.rpartition(":")[2]
-    return base64.b32decode(bare.upper()).hex() if len(bare) == 32 else bare.lower()
+def _digest(named: str) -> tuple[str, str]:
+    """The algorithm that a digest names, SHA-1 if none, and its value in lower-case hex, from hex or base 32."""
+    name, _, value = named.rpartition(":")
+    name, value = name.strip().lower().replace("-", "") or "sha1", value.strip().rstrip("=")
+    if name in _ALGORITHMS and len(value) != 2 * hashlib.new(name).digest_size:
+        with suppress(ValueError):
+            value = base64.b32decode(value.upper() + "=" * (-len(value) % 8)).hex()
+    return name, value.lower()
+
+
+def _agrees(named: str, content: bytes) -> bool:
+    """Whether ``content`` has this digest; one of an unknown algorithm can't be checked and passes."""
+    name, value = _digest(named)
+    return name not in _ALGORITHMS or hashlib.new(name, content).hexdigest() == value
 
 
 def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record that starts at ``at`` and its end, or None if any check fails."""
     head_end = data.find(_END, at)
-    if not re.compile(rb"WARC/1\.[01]\r\n").match(data, at) or head_end < 0:
+    if not _VERSION.match(data, at) or head_end < 0:
         return None
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -114,19 +128,17 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     start = head_end + 4
     end = start + int(head["content-length"])
     block = data[start:end]
-    if data[end : end + 4] != _END or "warc-block-digest" in head and _hex(head["warc-block-digest"]) != hashlib.sha1(block).hexdigest():
+    if data[end : end + 4] != _END or "warc-block-digest" in head and not _agrees(head["warc-block-digest"], block):
         return None
     kind, payload, size = head.get("warc-type", "unknown"), block, len(block)
     if head.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(_END)
         length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
         size = int(length[1]) if length and kind == "revisit" else len(payload)
-    digest = _hex(head["warc-payload-digest"]) if "warc-payload-digest" in head else None
-    if kind != "revisit":
-        made = hashlib.sha1(payload).hexdigest()
-        if digest not in (None, made):
-            return None
-        digest = made
+    named = head.get("warc-payload-digest")
+    if kind != "revisit" and named and not _agrees(named, payload):
+        return None
+    digest = _digest(named)[1] if named else None if kind == "revisit" else hashlib.sha1(payload).hexdigest()
     name = {k: head[k].strip("<>") if k in head else None for k in ("warc-record-id", "warc-refers-to")}
     return {
         "kind": kind, "record_id": name["warc-record-id"], "refers_to": name["warc-refers-to"], "uri": head.get("warc-target-uri"),
@@ -134,44 +146,71 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     }, end + 4
 
 
-def _inflate(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """The content of the compressed member that starts at ``at`` and its end, or None if it is damaged."""
-    member, parts = zlib.decompressobj(31), []
+def _inflate(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """The content of the compressed member that starts at ``at`` and its end; if it is damaged or cut, what can be unpacked and None."""
+    member, parts, here = zlib.decompressobj(31), [], at
     try:
-        while not member.eof and at < len(data):
-            parts.append(member.decompress(data[at : at + 65536]))
-            at = min(at + 65536, len(data))
+        while not member.eof and here < len(data):
+            parts.append(member.decompress(data[here : here + 65536]))
+            here = min(here + 65536, len(data))
     except zlib.error:
-        return None
-    return (b"".join(parts), at - len(member.unused_data)) if member.eof else None
+        # The failed call gave nothing, so its bytes are unpacked again one by one.
+        member = zlib.decompressobj(31)
+        parts = [member.decompress(data[at:here])]
+        with suppress(zlib.error):
+            for i in range(here, min(here + 65536, len(data))):
+                parts.append(member.decompress(data[i : i + 1]))
+        return b"".join(parts), None
+    return b"".join(parts), here - len(member.unused_data) if member.eof else None
+
+
+def _records(content: bytes) -> tuple[list[dict], bool]:
+    """The sound records in the content of a member, and whether there is nothing else."""
+    found, at, whole = [], 0, True
+    while at < len(content):
+        if one := _parse(content, at):
+            found.append(one[0])
+            at = one[1]
+        else:
+            later, whole = _VERSION.search(content, at + 1), False
+            at = later.start() if later else len(content)
+    return found, whole
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """The sound records of an archive in order, and a ``gap`` for each run of bytes that holds none."""
+    """The sound records of an archive in order, and a ``gap`` for each run of bytes that holds none.
+
+    The sound records of a damaged member are followed by a gap with the same
+    start and end. A member whose own end is lost goes on to the next sound one.
+    """
     at = sound = 0
+    held: list[dict] = []  # records of a member whose end isn't known yet
+
+    def lost(end: int) -> Iterator[dict]:
+        if sound < end:
+            yield from ({**record, "start": sound, "end": end} for record in held)
+            yield {"kind": "gap", "start": sound, "end": end}
+
     while at < len(data):
-        found, end = [], at
+        found, end, whole = [], None, True
         if data.startswith(b"\x1f\x8b\x08", at):
-            if (member := _inflate(data, at)) is not None:
-                content, end = member
-                inner = 0
-                while inner < len(content) and (one := _parse(content, inner)):
-                    found.append(one[0])
-                    inner = one[1]
-                if inner < len(content):
-                    found, end = [], at
+            content, end = _inflate(data, at)
+            found, whole = _records(content)
         elif one := _parse(data, at):
             found, end = [one[0]], one[1]
-        if end > at:
-            if sound < at:
-                yield {"kind": "gap", "start": sound, "end": at}
+        if found or end and whole:
+            yield from lost(at)
+            sound, held = at, found
+        if end and (found or whole):
             yield from ({**record, "start": at, "end": end} for record in found)
+            if not whole:
+                yield {"kind": "gap", "start": at, "end": end}
             at = sound = end
+            held = []
         else:
             later = _START.search(data, at + 1)
             at = later.start() if later else len(data)
-    if sound < len(data):
-        yield {"kind": "gap", "start": sound, "end": len(data)}
+    yield from lost(len(data))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +230,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archives below ``path``, compressed or plain, and the gaps between them.
 
     ``kind`` is the record's type, or ``gap`` for bytes from ``start`` to ``end``
-    that hold no sound record. ``start`` and ``end`` of a record are those of its
-    member. A revisit has the length and digest of the payload it stands for, but
+    that hold no sound record, or a damaged member's sound records and more.
+    ``start`` and ``end`` of a record are those of its member. Digests are in hex,
+    by the algorithm that the record names, or else SHA-1. A revisit has the length and digest of the payload it stands for, but
     no payload. An empty file has no rows.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)

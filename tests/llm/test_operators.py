@@ -169,6 +169,30 @@ def test_archives_are_salvaged():
     assert (gap["start"], gap["end"]) == (len(members[0]), len(members[0]) + len(members[1]))
 
 
+def test_damaged_members_keep_their_sound_records():
+    rng = random.Random(6)
+    body = {i: rng.randbytes(3000 + i) for i in range(40)}
+    page = lambda i: warc.record_bytes(f"urn:page:{i}", None, body[i], warc.hashlib.sha1(body[i]).hexdigest(), "2025-01-01T00:00:00Z")
+    ids = lambda data: [r.get("record_id", "gap").removeprefix("urn:page:") for r in warc.salvage(data)]
+    records = [page(i) for i in range(40)]
+    # Deliberately corrupted: a record changed before packing, a cut member, and one with damage in the middle.
+    changed = warc.gzip.compress(b"".join([records[0], records[1].replace(body[1], body[1][::-1]), records[2]]))
+    assert ids(changed + warc.gzip.compress(records[3])) == ["0", "2", "gap", "3"]
+    packed = warc.gzip.compress(b"".join(records))
+    for damaged in (packed[:70_000], packed[:70_000] + b"\xff" * 40_000 + packed[110_000:]):
+        found = list(warc.salvage(damaged + warc.gzip.compress(records[3])))
+        assert ids(damaged + warc.gzip.compress(records[3]))[:20] == [str(i) for i in range(20)] and found[-1]["record_id"] == "urn:page:3"
+        assert found[-2] == {"kind": "gap", "start": 0, "end": len(damaged)}
+
+
+def test_digests_are_checked_by_their_algorithm():
+    record = warc.record_bytes("urn:page:1", None, b"text", warc.hashlib.sha1(b"text").hexdigest(), "2025-01-01T00:00:00Z")
+    sha1, other = (f"sha1:{warc.hashlib.sha1(b'text').hexdigest()}".encode(), f"sha256:{warc.hashlib.sha256(b'text').hexdigest()}".encode())
+    kinds = lambda digest: [r["kind"] for r in warc.salvage(record.replace(sha1, digest))]
+    assert kinds(other) == kinds(b"blake3:00") == kinds(b"md5:" + warc.hashlib.md5(b"text").hexdigest().encode()) == ["response"]
+    assert kinds(other[:-2] + b"zz") == ["gap"]
+
+
 def test_pages_round_trip_through_archives(spark, tmp_path):
     html = "é" * 600
     rows = [(1, "u", html), (2, None, html), (3, "u", None), (4, "u", "short"), (5, "u", "short")]
