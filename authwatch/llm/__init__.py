@@ -14,4 +14,7 @@ a whole table of ``folder``.
 - ``warc``: web archives, written and read back past damaged parts.
 - ``mixing``: repeating or thinning documents to reach target weights.
 - ``pieces``: SentencePiece encoding and decoding.
+- ``inner_products``: exact search for the largest inner products with ball trees.
+- ``collocations``: phrases that recur more than their parts suggest.
+- ``lexical_search``: ranked search by terms over impact-sorted lists.
 """
