@@ -11,9 +11,10 @@ it. Those with bounds far above it are grown first, which lifts that score; then
 the rest that still reach it. When no bound is left above the last score, ties
 included, the ranking is settled.
 
-Each step reads the texts once and counts only what can matter: a filter of fixed
+Each step reads the texts once and counts only what can matter: a filter of bounded
 size holds the words or phrases to grow from. In a corpus so large that it fills
-up, it lets through more than needed, which is counted and then left out.
+up, it lets through more than needed, which is counted and then left out. Pairs
+are first counted by the bits of such a filter, as most are too rare to matter.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ from authwatch.llm.tables import staged
 from authwatch.operators.topk import top_k_per_group
 from authwatch.sources.tables import read_table
 
-#: A filter has ``2**FILTER_BITS`` bits, 8 MB.
-FILTER_BITS = 26
+#: A filter has a bit for every few words of the corpus, but no more than ``2**MOST_BITS``, 128 MB.
+LEAST_BITS, MOST_BITS = 20, 30
 #: Texts counted at once in a task.
 CHUNK_BYTES = 4_000_000
 #: How far above the last score the bounds of the prefixes lie that grow first.
@@ -65,91 +66,130 @@ def _grown(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
+def _slots(keys: np.ndarray, width: int) -> np.ndarray:
+    """The bits of a filter of ``2**width`` bits that stand for the keys."""
+    return keys >> np.uint64(64 - width)
+
+
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys >> np.uint64(64 - FILTER_BITS)
+    slots = _slots(keys, len(bits).bit_length() + 5)
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
 
 
-def _filter(phrases: DataFrame) -> np.ndarray:
-    """A filter that lets the ``(lang, phrase)`` rows through; only its bits reach the driver."""
+def _bits(slots: DataFrame, width: int) -> np.ndarray:
+    """A filter with the bits in ``slot`` set; nothing but these bits reaches the driver."""
+    found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("bits")).toArrow()
+    bits = np.zeros(2 ** (width - 6), np.int64)
+    bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return bits.view(np.uint64)
+
+
+def _filter(phrases: DataFrame, width: int) -> np.ndarray:
+    """A filter that lets the ``(lang, phrase)`` rows through."""
 
     @F.pandas_udf("long")
     def slot(langs: pd.Series, phrases: pd.Series) -> pd.Series:
-        return pd.Series([phrase_key(a, b) >> (64 - FILTER_BITS) for a, b in zip(langs, phrases, strict=True)], dtype="int64")
+        return pd.Series([phrase_key(a, b) >> (64 - width) for a, b in zip(langs, phrases, strict=True)], dtype="int64")
 
-    slots = phrases.select(slot("lang", "phrase").alias("slot"))
-    set_bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot & 63 AS INT))")).alias("bits")).toArrow()
-    bits = np.zeros(2 ** (FILTER_BITS - 6), np.int64)
-    bits[set_bits.column("at").to_numpy()] = set_bits.column("bits").to_numpy()
-    return bits.view(np.uint64)
+    return _bits(phrases.select(slot("lang", "phrase").alias("slot")), width)
 
 
-def _counter(lengths: list[int], filters: dict):
-    """Counts the phrases of a task's texts that pass the filters.
+class Growth:
+    """The phrases of some texts of one language, grown word by word from their first ones.
 
-    ``first`` and ``last`` hold words, ``pairs`` all pairs of neighbouring words
-    that a phrase may have, ``whole`` the phrases themselves. ``before`` and ``after``
-    are the hash of the neighbouring word if a phrase always has the same, else 0.
+    ``first`` and ``last`` are filters of the words that a phrase may begin and end
+    with, ``pairs`` of the neighbouring words it may have, ``whole`` of phrases.
     """
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("before", pa.int64()), ("after", pa.int64())])
 
-    def count(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        bits = {name: held.value for name, held in filters.items()}
-        words = split_words(texts)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    def __init__(self, lang: str, texts: list[bytes], longest: int):
+        self.words = split_words(texts)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))
         hashes[hashes == _BREAK] = 0
-        none = np.zeros(1, np.uint64)
-        around = np.concatenate([none, hashes, np.zeros(max(lengths), np.uint64)])
-        seed = np.uint64(xxhash.xxh3_64_intdigest(lang))
-        single = _grown(seed, hashes)
-        may_end = _passes(bits["last"], single) if "last" in bits else None
-        may_pair = _passes(bits["pairs"], _grown(single[:-1], hashes[1:])) if "pairs" in bits else None
-        at = np.flatnonzero(_passes(bits["first"], single) & (hashes != 0) if "first" in bits else hashes != 0)
-        keys = single[at]
+        self.hashes, self.single = hashes, _grown(np.uint64(xxhash.xxh3_64_intdigest(lang)), hashes)
+        #: Each word's hash one place on, with zeros where no word is.
+        self.around = np.concatenate([np.zeros(1, np.uint64), hashes, np.zeros(longest, np.uint64)])
+
+    def phrases(self, lengths: list[int], bits: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, where its phrases begin, and their keys, in the order of the keys."""
+        may_end = _passes(bits["last"], self.single) if "last" in bits else None
+        may_pair = _passes(bits["pairs"], _grown(self.single[:-1], self.hashes[1:])) if "pairs" in bits else None
+        at = np.flatnonzero((self.hashes != 0) & _passes(bits["first"], self.single) if "first" in bits else self.hashes != 0)
+        keys = self.single[at]
         for length in range(1, max(lengths) + 1):
             if length > 1:
                 end = at + length - 1
-                on = around[end + 1] != 0
+                on = self.around[end + 1] != 0
                 if may_pair is not None:
                     on[on] = may_pair[end[on] - 1]
-                at, keys = at[on], _grown(keys[on], hashes[end[on]])
-            if length not in lengths or not len(at):
-                continue
-            out, out_keys = at, keys
-            for wanted in ([may_end[at + length - 1]] if may_end is not None else []) + ([_passes(bits["whole"], keys)] if "whole" in bits else []):
-                out, out_keys = at[wanted], keys[wanted]
-            if not len(out):
-                continue
-            order = np.argsort(out_keys, kind="stable")
-            out, out_keys = out[order], out_keys[order]
-            starts = np.flatnonzero(np.concatenate([[True], out_keys[1:] != out_keys[:-1]]))
-            sides = []
-            for near in (around[out], around[out + length + 1]):
-                least = np.minimum.reduceat(near, starts)
-                sides.append(np.where(least == np.maximum.reduceat(near, starts), least, none).view(np.int64))
-            phrases = [b" ".join(words[i : i + length]) for i in out[starts].tolist()]
-            yield pa.record_batch([pa.array([lang] * len(starts), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.diff(np.append(starts, len(out))), pa.int64()), *map(pa.array, sides)], schema=schema)
+                at, keys = at[on], _grown(keys[on], self.hashes[end[on]])
+            if length in lengths:
+                wanted = np.ones(len(at), bool) if may_end is None else may_end[at + length - 1]
+                if "whole" in bits:
+                    wanted &= _passes(bits["whole"], keys)
+                order = np.argsort(keys[wanted], kind="stable")
+                if len(order):
+                    yield length, at[wanted][order], keys[wanted][order]
+
+    def neighbours(self, length: int, at: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """For each phrase the hash of the word before it, and of the one after, if that is always the same, else 0."""
+        sides = []
+        for near in (self.around[at], self.around[at + length + 1]):
+            least = np.minimum.reduceat(near, starts)
+            sides.append(np.where(least == np.maximum.reduceat(near, starts), least, np.uint64(0)).view(np.int64))
+        return sides
+
+
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
+def _grower(emit, lengths: list[int], filters: dict):
+    """Runs ``emit`` on the phrases of a task's texts, some megabytes of one language at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = {name: held.value for name, held in filters.items()}
         for batch in batches:
             texts, size = {}, 0
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
-                texts.setdefault(lang, []).append(text.as_py())
+            langs, column = batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())
+            for i, lang in enumerate(langs):
+                texts.setdefault(lang, []).append(column[i].as_py())
                 size += len(texts[lang][-1])
-                if size >= CHUNK_BYTES:
+                if size >= CHUNK_BYTES or i == len(langs) - 1:
                     for key, part in texts.items():
-                        yield from count(key, part)
+                        growth = Growth(key, part, max(lengths))
+                        for found in growth.phrases(lengths, bits):
+                            yield emit(key, growth, *found)
                     texts, size = {}, 0
-            for key, part in texts.items():
-                yield from count(key, part)
 
     return run
 
 
+def _emit_phrases(lang: str, growth: Growth, length: int, at: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    starts = _firsts(keys)
+    phrases = [b" ".join(growth.words[i : i + length]) for i in at[starts].tolist()]
+    sides = growth.neighbours(length, at, starts) if length > 1 else [np.zeros(len(starts), np.int64)] * 2
+    columns = [pa.array([lang] * len(starts), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(np.diff(np.append(starts, len(keys)))), *map(pa.array, sides)]
+    return pa.record_batch(columns, names=["lang", "phrase", "n", "before", "after"])
+
+
+def _likely(rows: DataFrame, length: int, least: int, width: int, **filters: np.ndarray) -> np.ndarray:
+    """A filter of the phrases that may occur ``least`` times: those whose bits do, all phrases of a bit together."""
+
+    def emit(lang: str, growth: Growth, length: int, at: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        slots = _slots(keys, width)
+        starts = _firsts(slots)
+        return pa.record_batch([pa.array(slots[starts].astype(np.int32)), pa.array(np.diff(np.append(starts, len(slots))).astype(np.int32))], names=["slot", "n"])
+
+    held = {name: rows.sparkSession.sparkContext.broadcast(bits) for name, bits in filters.items()}
+    slots = rows.mapInArrow(_grower(emit, [length], held), "slot int, n int")
+    return _bits(slots.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least), width)
+
+
 def _count(rows: DataFrame, lengths: list[int], least: int, **filters: np.ndarray) -> DataFrame:
     """``(lang, phrase, words, a, inner)`` of phrases with a count of ``least``; ``inner`` if one longer phrase has them all."""
     held = {name: rows.sparkSession.sparkContext.broadcast(bits) for name, bits in filters.items()}
-    parts = rows.mapInArrow(_counter(lengths, held), "lang string, phrase string, n long, before long, after long")
+    parts = rows.mapInArrow(_grower(_emit_phrases, lengths, held), "lang string, phrase string, n long, before long, after long")
     sides = [f(side).alias(f"{f.__name__}_{side}") for side in ("before", "after") for f in (F.min, F.max)]
     always = [(F.col(f"min_{side}") == F.col(f"max_{side}")) & (F.col(f"min_{side}") != 0) for side in ("before", "after")]
     counted = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("a"), *sides).where(F.col("a") >= least)
@@ -195,10 +235,13 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     vocabulary = _count(rows, [1], 1)
     totals = staged(vocabulary.groupBy("lang").agg(F.sum("a").alias("n")), "totals")
     words = staged(vocabulary.where(F.col("a") >= least), "words")
-    frequent = _filter(words)
+    size = totals.agg(F.sum("n")).first()[0] or 0
+    width = min(max((size // 4).bit_length(), LEAST_BITS), MOST_BITS)
+    frequent = _filter(words, width)
     # Phrases that aren't part of a longer candidate with the same count.
     outer = ~F.col("inner") | (F.col("words") == longest)
-    pairs = _count(rows, [2], least, first=frequent, last=frequent)
+    likely = _likely(rows, 2, least, width, first=frequent, last=frequent)
+    pairs = _count(rows, [2], least, first=frequent, last=frequent, whole=likely)
     known = words.unionAll(pairs)
     found = staged(_scored(pairs.where(outer), known, totals), "scores")
 
@@ -212,7 +255,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         if first.isEmpty():
             continue
         grown_from = first
-        grown = _count(rows, list(range(3, longest + 1)), least, first=_filter(first), last=_filter(able), pairs=_filter(pairs))
+        grown = _count(rows, list(range(3, longest + 1)), least, first=_filter(first, width), last=_filter(able, width), pairs=_filter(pairs, width))
         known = known.unionAll(grown)
         scored = staged(_scored(grown.where(outer), known, totals).join(last, "lang", "left").where("score is null or score >= coalesce(last, 0)").drop("last"), "scores")
         unsettled = scored.where("not settled").select("lang", "phrase", "words", "a")
@@ -221,7 +264,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         missing = staged(parts.join(known, ["lang", "phrase"], "left_anti"), "missing-parts")
         found = found.unionAll(scored.where("settled"))
         if not missing.isEmpty():
-            counted = _count(rows, list(range(3, longest)), least, whole=_filter(missing))
+            counted = _count(rows, list(range(3, longest)), least, whole=_filter(missing, width))
             every = known.unionAll(counted.join(missing, ["lang", "phrase"], "left_semi"))
             found = found.unionAll(staged(_scored(unsettled, every, totals), "scores"))
     return _ranked(found, top).select("lang", F.col("rank").cast("int"), "phrase", "a", "l", "r", "n", "score")
