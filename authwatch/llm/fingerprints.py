@@ -25,7 +25,7 @@ ROUNDS = 8
 GROWTH = 4
 
 #: A line; long ones are cut at the first sentence end after 100 characters.
-_PARAGRAPH = r"[^\n]{100,}?[.!?](?=\s)|[^\n]*[^\s][^\n]*"
+_PARAGRAPH = r"\S[^\n]{99,}?[.!?](?=\s)|\S[^\n]*"
 
 
 def paragraph_digests(text: Column) -> Column:

@@ -29,7 +29,7 @@ UNKNOWN = "und"
 #: A text whose best language has a lower score is flagged as ambiguous.
 SURE = 0.6
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 
 
 def gram_buckets(text: str) -> np.ndarray:
@@ -60,6 +60,11 @@ def codewords(languages: int, seed: int = 3) -> np.ndarray:
     return best
 
 
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter; number forms such as ½ and Ⅷ aren't letters."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
+
+
 @dataclass
 class LanguageModel:
     """Languages, their codewords, the classifiers' weights for each n-gram bucket, and each bit's weight."""
@@ -71,7 +76,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and a score from 0 to 1; ``und`` and 0 without letters or languages."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not has_letter(text):
             return UNKNOWN, 0.0
         # Neighbouring n-grams overlap, so they count for less than independent ones.
         margins = self.weights[gram_buckets(text)].sum(axis=0, dtype=np.float64) / GRAM

@@ -24,7 +24,8 @@ from authwatch.sources.tables import read_table
 #: Characters that a repeated sentence needs to be removed from between new ones.
 SENTENCE_CHARS = 40
 
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
+#: White space after a sentence or around a line's end, tried only where a run of it begins.
+_BREAK = re.compile(r"(?<=[.!?])\s+|(?<!\s)\s*\n\s*")
 SPAN = "struct<start: int, end: int, first_id: bigint>"
 
 

@@ -27,8 +27,8 @@ from authwatch.sources.tables import read_table
 
 #: Payloads shorter than this are stored each time; a revisit record would save little.
 REVISIT_BYTES = 1000
-#: Records in a file; a file is read by one task, which holds its bytes.
-FILE_RECORDS = 4000
+#: Records and payload bytes in a file; one task reads a file and holds its bytes.
+FILE_RECORDS, FILE_BYTES = 4000, 256 * 2**20
 
 READ_SCHEMA = "archive string, start long, end long, kind string, record_id string, uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 _ARROW = pa.schema([("archive", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("record_id", pa.string()), ("uri", pa.string()), ("refers_to", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
@@ -96,8 +96,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
         F.when(F.col("id") != F.col("stored"), F.concat(name, F.col("stored").cast("string"))).alias("refers_to"),
     )
     when = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = records.mapInArrow(_members(when), "member binary").select(F.col("member").cast("string"))
-    members.write.option("lineSep", "\x00").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    # Pages too large for FILE_RECORDS to fit a file are written apart, as many to a file as the largest allows.
+    size, most = F.octet_length("payload"), FILE_BYTES // FILE_RECORDS
+    largest = rows.agg(F.max(size)).first()[0] or 0
+    for part, fitting in ((size <= most, FILE_RECORDS), (size > most, max(1, FILE_BYTES // max(largest, 1)))):
+        if fitting == FILE_RECORDS or largest > most:
+            members = records.where(part).mapInArrow(_members(when), "member binary").select(F.col("member").cast("string"))
+            members.write.mode("append").option("lineSep", "\x00").option("maxRecordsPerFile", fitting).text(path)
 
 
 def _digest(named: str) -> tuple[str, str]:

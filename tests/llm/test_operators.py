@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +215,27 @@ def test_pieces_equal_the_library_and_decode(spark, odd):
     encoded = pieces.encode_pieces(odd, model, decodes_col="decodes")
     assert encoded.where("text is not null and not decodes").count() == 0
     assert pieces.decode_pieces(encoded, model).where("not decoded <=> text").count() == 0
+
+
+def test_long_runs_of_blanks_take_no_time(spark):
+    text = "One sentence here. " + " " * 1_000_000 + "\n" + "\t" * 1_000_000 + "another line"
+    started = time.monotonic()
+    assert [words for *_, words in passages.units(text)] == [["one", "sentence", "here."], ["another", "line"]]
+    assert time.monotonic() - started < 1
+    docs = spark.createDataFrame([(text,), ("One sentence here.\nanother line",)], "text string")
+    (a,), (b,) = docs.select(fingerprints.paragraph_digests(F.col("text"))).collect()
+    assert len(a) == 2 and a[1] == b[1]
+
+
+def test_number_forms_are_no_letters():
+    assert not any(map(languages.has_letter, ("", "½ ² Ⅷ", "12_3"))) and languages.has_letter("½ a") and languages.has_letter("語")
+
+
+def test_large_pages_are_spread_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 4_000_000)
+    pages = [(i, "u", f"{i}" * (1_500_000 if i % 3 else 200)) for i in range(9)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "out"))
+    records = warc.read_archives(spark, str(tmp_path / "out")).where("kind = 'response'").collect()
+    assert sorted(bytes(r.payload).decode() for r in records) == sorted(html for *_, html in pages)
+    per_file = Counter(r.archive for r in records if r.payload_bytes > 1000)
+    assert len(per_file) == 3 and set(per_file.values()) == {2}
