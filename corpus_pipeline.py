@@ -25,9 +25,19 @@ from authwatch.llm.tables import staged
 from authwatch.sources.tables import read_table
 
 
-def _row(docs: DataFrame) -> Column:
-    """All columns in one, so that none clashes with what an operator adds."""
-    return F.struct(*docs.columns).alias("row")
+def _others(docs: DataFrame) -> Column:
+    """All columns but the text in one, so that none clashes with what an operator adds."""
+    return F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+
+
+def _restored(docs: DataFrame, **new: Column) -> list[Column]:
+    """The columns of ``docs``, in order, from a table with the text and the others, or anew."""
+    return [new[c].alias(c) if c in new else F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns]
+
+
+def _few_rows_at_a_time(spark: SparkSession) -> None:
+    """Texts may be long, so Python workers get fewer of them at once; this bounds their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,32 +46,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     The languages are learned from ``lang``. Where no text has one, nothing tells
     languages apart, and only texts that are null or have no letter go.
     """
+    _few_rows_at_a_time(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs.select(_row(docs), "text"), model)
-    return found.where("lang_pred <> 'und' and not ambiguous").select("row.*")
+    found = identify_languages(docs.select(_others(docs), "text"), model)
+    return found.where("lang_pred <> 'und' and not ambiguous").select(*_restored(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take the boilerplate lines of each source out of its texts; ``n_chars`` follows the new text."""
-    cut = drop_boilerplate(docs.select(_row(docs), "text", "source"), F.col("source"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    cut = drop_boilerplate(docs.select(_others(docs), "text", "source"), F.col("source"))
+    return cut.select(*_restored(docs, n_chars=F.length("text").cast("long")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 % or more of its five-word shingles."""
+    _few_rows_at_a_time(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Weigh each source by the square root of its size; a document may appear several times or not at all."""
-    return mix_sources(docs.select(_row(docs), "source", "doc_id")).select("row.*")
+    return mix_sources(docs.select(F.struct(*docs.columns).alias("row"), "source", "doc_id")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of each document."""
+    _few_rows_at_a_time(spark)
     encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), default_model())
     return encoded.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), "piece_ids")
 
