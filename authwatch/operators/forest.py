@@ -94,6 +94,34 @@ class ForestModel:
 
 # --------------------------------------------------------------------------- fitting
 
+def grow_tree(X: np.ndarray, tree_id: int, cap: int, rng: np.random.Generator) -> pd.DataFrame:
+    """The node table of one tree grown on the rows of ``X``, no deeper than ``cap``."""
+    rows = []
+
+    def build(idx: np.ndarray, depth: int) -> int:
+        node_id = len(rows)
+        rows.append(None)
+        sub = X[idx]
+        if depth >= cap or len(idx) <= 1:
+            rows[node_id] = (tree_id, node_id, depth, -1, float("nan"), -1, -1, len(idx))
+            return node_id
+        lo, hi = sub.min(axis=0), sub.max(axis=0)
+        varying = np.flatnonzero(hi > lo)
+        if len(varying) == 0:
+            rows[node_id] = (tree_id, node_id, depth, -1, float("nan"), -1, -1, len(idx))
+            return node_id
+        f = int(varying[rng.integers(len(varying))])
+        cut = float(rng.uniform(lo[f], hi[f]))
+        go_left = sub[:, f] <= cut
+        left = build(idx[go_left], depth + 1)
+        right = build(idx[~go_left], depth + 1)
+        rows[node_id] = (tree_id, node_id, depth, f, cut, left, right, len(idx))
+        return node_id
+
+    build(np.arange(len(X)), 0)
+    return pd.DataFrame(rows, columns=[f.name for f in NODE_SCHEMA.fields])
+
+
 def _grow_trees(n_features: int, sample_size: int, seed: int):
     cap = depth_cap(sample_size)
 
@@ -102,31 +130,7 @@ def _grow_trees(n_features: int, sample_size: int, seed: int):
         # Rows in a fixed order (by their draw) so growth does not depend on arrival order.
         pdf = pdf.sort_values(["_u", "_k"], kind="mergesort")
         X = np.array(pdf["_x"].tolist(), dtype="float64").reshape(len(pdf), n_features)
-        rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, tree_id])
-        rows = []
-
-        def build(idx: np.ndarray, depth: int) -> int:
-            node_id = len(rows)
-            rows.append(None)
-            sub = X[idx]
-            if depth >= cap or len(idx) <= 1:
-                rows[node_id] = (tree_id, node_id, depth, -1, float("nan"), -1, -1, len(idx))
-                return node_id
-            lo, hi = sub.min(axis=0), sub.max(axis=0)
-            varying = np.flatnonzero(hi > lo)
-            if len(varying) == 0:
-                rows[node_id] = (tree_id, node_id, depth, -1, float("nan"), -1, -1, len(idx))
-                return node_id
-            f = int(varying[rng.integers(len(varying))])
-            cut = float(rng.uniform(lo[f], hi[f]))
-            go_left = sub[:, f] <= cut
-            left = build(idx[go_left], depth + 1)
-            right = build(idx[~go_left], depth + 1)
-            rows[node_id] = (tree_id, node_id, depth, f, cut, left, right, len(idx))
-            return node_id
-
-        build(np.arange(len(X)), 0)
-        return pd.DataFrame(rows, columns=[f.name for f in NODE_SCHEMA.fields])
+        return grow_tree(X, tree_id, cap, np.random.default_rng([int(seed) & 0xFFFFFFFF, tree_id]))
 
     return grow
 
@@ -174,9 +178,9 @@ def fit_forest(
 
 # --------------------------------------------------------------------------- scoring
 
-def _node_arrays(trees: DataFrame) -> dict:
-    """The node table as flat NumPy arrays with global indices (bounded by the parameters)."""
-    pdf = trees.toPandas().sort_values(["tree_id", "node_id"])
+def node_arrays(pdf: pd.DataFrame) -> dict:
+    """A node table as flat NumPy arrays with global indices."""
+    pdf = pdf.sort_values(["tree_id", "node_id"])
     tree_ids = sorted(pdf["tree_id"].unique())
     offsets, off = {}, 0
     for t_id in tree_ids:
@@ -195,30 +199,34 @@ def _node_arrays(trees: DataFrame) -> dict:
     }
 
 
+def score_vectors(nd: dict, X: np.ndarray, c_m: float) -> np.ndarray:
+    """The score of each row of ``X`` by the trees in ``nd`` (see :func:`node_arrays`)."""
+    feature, cut, left, right, leaf_len = nd["feature"], nd["cut"], nd["left"], nd["right"], nd["leaf_len"]
+    rows = np.arange(len(X))
+    total = np.zeros(len(X))
+    for root in nd["roots"]:
+        node = np.full(len(X), root, dtype="int64")
+        while True:
+            f = feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            x = X[rows, np.where(inner, f, 0)]
+            nxt = np.where(x <= cut[node], left[node], right[node])
+            node = np.where(inner, nxt, node)
+        total += leaf_len[node]
+    mean = total / len(nd["roots"])
+    return np.power(2.0, -mean / c_m) if c_m > 0 else np.ones(len(X))
+
+
 def _score_batches(nodes_bc, features_col: str, n_features: int, c_m: float):
     def run(batches):
-        nd = nodes_bc.value
-        feature, cut, left, right, leaf_len = nd["feature"], nd["cut"], nd["left"], nd["right"], nd["leaf_len"]
         for pdf in batches:
             if len(pdf) == 0:
                 yield pdf.assign(score=pd.Series(dtype="float64"))
                 continue
             X = np.array(pdf[features_col].tolist(), dtype="float64").reshape(len(pdf), n_features)
-            rows = np.arange(len(X))
-            total = np.zeros(len(X))
-            for root in nd["roots"]:
-                node = np.full(len(X), root, dtype="int64")
-                while True:
-                    f = feature[node]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    x = X[rows, np.where(inner, f, 0)]
-                    nxt = np.where(x <= cut[node], left[node], right[node])
-                    node = np.where(inner, nxt, node)
-                total += leaf_len[node]
-            mean = total / len(nd["roots"])
-            yield pdf.assign(score=np.power(2.0, -mean / c_m) if c_m > 0 else np.ones(len(X)))
+            yield pdf.assign(score=score_vectors(nodes_bc.value, X, c_m))
 
     return run
 
@@ -233,7 +241,7 @@ def score_forest(rows: DataFrame, model: ForestModel, features_col: str, distinc
     the time span and is scored row by row.
     """
     spark = rows.sparkSession
-    nodes = _node_arrays(model.trees)
+    nodes = node_arrays(model.trees.toPandas())  # bounded by the parameters
     bc = spark.sparkContext.broadcast(nodes)
     c_m = float(average_path([model.sample_size])[0])
     run = _score_batches(bc, features_col, model.n_features, c_m)

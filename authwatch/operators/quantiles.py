@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 from authwatch.operators.scan import ordered_scan
 
 
-def exact_percentile(df: DataFrame, value_col: str, q, group_cols: Sequence[str] = ()) -> DataFrame:
+def exact_percentile(df: DataFrame, value_col: str, q, group_cols: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """One row per group with ``threshold``: the exact ``q`` quantile of ``value_col``.
 
     ``q`` is a fraction in [0, 1], either a float or a column of ``df``'s
     groups (for per-group levels, e.g. a joined setting). Null values are left
-    out; a group with no values gets no row.
+    out; a group with no values gets no row. A row counts as often as the column
+    ``times`` says, or once.
     """
     groups = list(group_cols)
     q_col = q if isinstance(q, Column) else F.lit(float(q))
-    vals = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).alias("_v"), q_col.alias("_q"))
-    counted = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"), F.first("_q").alias("_q"))
+    vals = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).alias("_v"), q_col.alias("_q"), (F.col(times) if times else F.lit(1)).cast("bigint").alias("_t")).where("_t > 0")
+    counted = vals.groupBy(*groups, "_v").agg(F.sum("_t").alias("_n"), F.first("_q").alias("_q"))
     key = groups if groups else []
     if not groups:
         counted = counted.withColumn("_g", F.lit(0))
