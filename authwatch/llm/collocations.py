@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.llm.tables import staged
+from authwatch.llm.tables import few_rows_at_a_time, staged
 from authwatch.operators.topk import top_k_per_group
 from authwatch.sources.tables import read_table
 
@@ -231,6 +231,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     scores rank by count, then by text. Texts without a language are ``und``; null and empty texts have no
     words. Repeated rows count each time. Other columns aren't read.
     """
+    few_rows_at_a_time(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text is not null")
     vocabulary = _count(rows, [1], 1)
     totals = staged(vocabulary.groupBy("lang").agg(F.sum("a").alias("n")), "totals")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.session import fresh_path
@@ -19,6 +19,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few_rows_at_a_time(spark: SparkSession) -> None:
+    """Texts may be long, so Python workers get fewer of them at once from now on; this bounds their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Connected components of an undirected graph, as ``(node, component)``.
 
