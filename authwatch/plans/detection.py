@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import features, forecaster, forest, quantiles, sequences, split
+from authwatch.operators import dedupe, drift, features, forecaster, forest, quantiles, sequences, split, truth
 from authwatch.operators.scan import ordered_scan
+from authwatch.operators.walk_forward import walk_forward
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
 from authwatch.session import fresh_path, stored
 from authwatch.sources import tables as t
@@ -133,6 +134,24 @@ def forest_outlier_recall(spark: SparkSession, folder: str, setting_id: int = 1)
     return rank_descending(scored, "score", "score_rank").select("ip_address", "planted", "score", "score_rank")
 
 
+def walk_forward_detection(spark: SparkSession, folder: str, setting_id: int = 1) -> DataFrame:
+    """Score each day's windows with a forest fitted on all days before it, beside attack-feed truth."""
+    s = _settings(spark, folder, setting_id)
+    rows = stored(dedupe.one_per_attempt(t.login_attempts(spark, folder), "source", *features.WINDOW_INPUT).where("timestamp is not null"), "logins")
+    width = int(s["time_window_s"])
+    series = stored(features.window_series(rows, width), "series")
+    labelled = series.join(truth.window_source_truth(series, rows, width), "window_start")
+    found = walk_forward(labelled, int(s["n_trees"]), int(s["max_samples"]), float(s["contamination"]), int(s["random_state"]))
+    return found.select("window_start", "fitted_windows", "failed_attempts", "score", "label", "truth")
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the test split's window features with those of the train split."""
+    train, test = split.train_and_test(t.login_attempts(spark, folder), 0.8, features.WINDOW_INPUT)
+    earlier, later = (stored(features.window_series(stored(rows, "logins"), 30), "series") for rows in (train, test))
+    return drift.feature_drift(earlier, later)
+
+
 def rank_descending(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     """SQL ``rank()`` by descending value without a single-partition window:
     1 + the number of rows with a strictly larger value, from a running count."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, sketches, split, truth, upsert
+from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, sketches, split, tracing, truth, upsert
 from authwatch.session import fresh_path, stored
 from authwatch.sources import csv_lines
 from authwatch.sources import tables as t
@@ -196,6 +196,10 @@ def score_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.score_roc_auc(t.detector_verdicts(spark, folder))
 
 
+def trace_flagged_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.trace_flagged_windows(t.detector_verdicts(spark, folder), t.detector_settings(spark, folder), t.login_attempts(spark, folder))
+
+
 def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.label_distribution(t.detector_verdicts(spark, folder))
 

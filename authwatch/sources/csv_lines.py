@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authwatch.functions.parsing import port_int, port_unreadable
 from authwatch.schema import LOGIN_FIELDS
 
 _FIELDS_DDL = ", ".join(f"{name} STRING" for name in LOGIN_FIELDS)
@@ -99,15 +100,50 @@ def parse_login_lines(lines: DataFrame, known_files: DataFrame | None = None) ->
     return typed, quarantine
 
 
-def read_login_files(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files below ``path`` as login rows: the seven fields bound by position, and the file's ``source``.
+def login_records(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
+    """The records of the headed CSV files below ``path``: the seven fields bound by position, as text.
 
-    Fields stay text except ``timestamp``, which is null if unreadable; empty
-    fields are null. ``source`` is null for files not named after a feed.
+    A quoted field may hold line breaks, commas, doubled quotes and blanks at its
+    edges, and comes back exactly; empty fields are null. ``broken`` has the text of
+    a record with too few or too many fields, else null. ``source`` is the feed,
+    by default as the file's name tells, or null. A record may span lines, so each
+    file is read by one task; deliver feeds as many files rather than one.
     """
-    rows = spark.read.options(header=True, enforceSchema=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_OPTIONS).schema(_FIELDS_DDL).csv(path)
-    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    return rows.select(source_of(name).alias("source"), F.expr("try_cast(timestamp AS TIMESTAMP_NTZ)").alias("timestamp"), *LOGIN_FIELDS[1:])
+    options = dict(header=True, enforceSchema=True, multiLine=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+    rows = spark.read.options(**options, **_CSV_OPTIONS, columnNameOfCorruptRecord="broken").schema(f"{_FIELDS_DDL}, broken STRING").csv(path)
+    feed = F.lit(source) if source else source_of(F.element_at(F.split(F.input_file_name(), "/"), -1))
+    return rows.select(feed.alias("source"), *[_blank_to_null(F.col(c)).alias(c) for c in LOGIN_FIELDS], "broken")
+
+
+def read_login_files(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
+    """:func:`login_records` as login rows: ``timestamp`` typed, null if unreadable; the other fields stay text."""
+    return login_records(spark, path, source).select("source", F.col("timestamp").try_cast("timestamp_ntz").alias("timestamp"), *LOGIN_FIELDS[1:])
+
+
+def load_login_files(spark: SparkSession, feeds: dict[str, str], folder: str) -> DataFrame:
+    """Load the CSV files of each feed, given as source and path, into one typed login table below ``folder``.
+
+    Records with a wrong number of fields, an unreadable time or an unreadable port
+    go to a quarantine table beside it, with the reason. Equal records all stay.
+    """
+    parts = [login_records(spark, path, source) for source, path in feeds.items()]
+    records = parts[0]
+    for part in parts[1:]:
+        records = records.unionAll(part)
+    time = F.when(F.col("timestamp").rlike(_TIME), F.col("timestamp").try_cast("timestamp_ntz"))
+    reason = (
+        F.when(F.col("broken").isNotNull(), "field_count")
+        .when(F.col("timestamp").isNotNull() & time.isNull(), "bad_timestamp")
+        .when(port_unreadable("port"), "bad_port")
+    )
+    checked = records.withColumn("reason", reason)
+    typed = {"timestamp": time, "port": port_int("port")}
+    paths = write_ingest(
+        checked.where("reason is null").select("source", *[typed.get(c, F.col(c)).alias(c) for c in LOGIN_FIELDS]),
+        checked.where("reason is not null").select("source", *LOGIN_FIELDS, "broken", "reason"),
+        folder,
+    )
+    return spark.read.parquet(paths["typed"])
 
 
 def write_ingest(typed: DataFrame, quarantine: DataFrame, folder: str) -> dict:

@@ -21,7 +21,7 @@ from authwatch.llm.languages import identify_languages, learn_languages
 from authwatch.llm.mixing import mix_sources
 from authwatch.llm.near_text import drop_near_duplicates
 from authwatch.llm.pieces import default_model, encode_pieces
-from authwatch.llm.tables import staged
+from authwatch.llm.tables import few_rows_at_a_time, staged
 from authwatch.sources.tables import read_table
 
 
@@ -35,18 +35,13 @@ def _restored(docs: DataFrame, **new: Column) -> list[Column]:
     return [new[c].alias(c) if c in new else F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns]
 
 
-def _few_rows_at_a_time(spark: SparkSession) -> None:
-    """Texts may be long, so Python workers get fewer of them at once; this bounds their memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is null, has no letter or could be of several languages alike.
 
     The languages are learned from ``lang``. Where no text has one, nothing tells
     languages apart, and only texts that are null or have no letter go.
     """
-    _few_rows_at_a_time(spark)
+    few_rows_at_a_time(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -62,7 +57,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 % or more of its five-word shingles."""
-    _few_rows_at_a_time(spark)
+    few_rows_at_a_time(spark)
     return drop_near_duplicates(docs)
 
 
@@ -73,7 +68,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of each document."""
-    _few_rows_at_a_time(spark)
+    few_rows_at_a_time(spark)
     encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), default_model())
     return encoded.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), "piece_ids")
 

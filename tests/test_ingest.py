@@ -88,3 +88,21 @@ def test_merge_matches_sql_and_is_idempotent(spark, small_dir, tmp_path):
     again = upsert.merge_login_batches(attempts, target)
     assert again.count() == before
     assert again.exceptAll(first).count() == 0
+
+
+def test_records_may_span_lines(spark, tmp_path):
+    """Names made up for the test: line breaks, quotes, blanks at the edges, a very long one."""
+    names = ['two\nlines', 'cr\r\nlf', ' edge ', 'a "quoted", name', "null", "x" * 200_000, "\ttab", "back\\slash\\"]
+    os.makedirs(tmp_path / "benign")
+    with open(tmp_path / "benign" / "a.csv", "w", newline="") as f:
+        writer = csv.writer(f, lineterminator="\n", quoting=csv.QUOTE_ALL)
+        writer.writerow("abcdefg")
+        for i, name in enumerate(names):
+            writer.writerow([f"2025-03-03 00:00:0{i}.000001", name, "", "10.0.0.1", " 80.0 ", "HTTP", "failure"])
+        f.write("\n2025-03-03 00:00:00,too few\n2025-03-03 00:00:00,bad,,,abc,,\nnever,bad,,,1,,\n,no time,,,,,\n")
+    loaded = csv_lines.load_login_files(spark, {"benign": str(tmp_path / "benign")}, str(tmp_path / "out"))
+    rows = {r.username: r for r in loaded.collect()}
+    assert set(rows) == {*names, "no time"} and rows["two\nlines"].port == 80 and rows["no time"].timestamp is None
+    assert rows[" edge "].timestamp == datetime.datetime(2025, 3, 3, 0, 0, 2, 1) and rows["null"].location is None
+    aside = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert sorted(r.reason for r in aside.collect()) == ["bad_port", "bad_timestamp", "field_count"]
