@@ -4,9 +4,9 @@ Batches are the calendar dates of ``received_at``, applied in date order.
 Re-delivered rows are identical copies, so an upsert reduces to inserting
 the attempt ids the target does not hold yet: each batch is anti-joined with
 the target's ids and only the new rows are appended, tagged with the batch
-date. A batch applied again inserts nothing. A small log table records each
-applied batch with its inserted row count, and batches already in the log
-are skipped, so a job restarted after a failure resumes where it stopped.
+date. A batch applied again inserts only what is missing, so a job restarted after a
+failure ends with the same table. A small log table records each applied
+batch with its inserted row count.
 
 Every batch reads only its own day thanks to the filter on ``received_at``
 that reaches the Parquet scan, and the target grows by appends to files in
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from authwatch.schema import ATTEMPT_COLUMNS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path``; other read errors are raised."""
     try:
         spark.read.parquet(path)
@@ -50,7 +50,7 @@ def apply_batch(spark: SparkSession, attempts: DataFrame, day: datetime.date, ta
     hi_lit = F.expr(f"TIMESTAMP_NTZ'{hi:%Y-%m-%d %H:%M:%S}'")
     batch = attempts.where((F.col("received_at") >= lo_lit) & (F.col("received_at") < hi_lit))
     batch = batch.select(*ATTEMPT_COLUMNS).dropDuplicates(["attempt_id"])
-    if _exists(spark, target):
+    if table_exists(spark, target):
         held = spark.read.parquet(target).select("attempt_id")
         batch = batch.join(held, "attempt_id", "left_anti")
     new = batch.withColumn("batch_date", F.lit(day)).cache()
@@ -72,7 +72,7 @@ def merge_login_batches(attempts: DataFrame, target: str, log: str | None = None
     log = log or f"{target.rstrip('/')}_batches"
     for day in batch_dates(attempts):
         apply_batch(spark, attempts, day, target, log)
-    if not _exists(spark, target):
+    if not table_exists(spark, target):
         return attempts.select(*ATTEMPT_COLUMNS).limit(0).withColumn("batch_date", F.lit(None).cast("date"))
     return spark.read.parquet(target).select(*ATTEMPT_COLUMNS, "batch_date")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from authwatch.functions.timefns import micros
 from authwatch.operators import drift, forest, tracing, walk_forward
-from authwatch.plans import detection, jobs
+from authwatch.plans import alarms, detection, jobs
 from authwatch.schema import WINDOW_FEATURES
 from conftest import assert_same_as_sql
 
@@ -64,3 +64,27 @@ def test_later_days_change_no_earlier_score(spark):
     short, full = (walk_forward.walk_forward(_series(spark, 4).where(f"window_start < '2025-03-0{last}'"), n_trees=4, max_samples=16) for last in (6, 7))
     assert short.count() == 48 and short.exceptAll(full).count() == 0
     assert walk_forward.walk_forward(_series(spark, 1)).count() == 0
+
+
+def test_combined_verdicts(spark):
+    at = datetime(2025, 3, 3, 0, 0, 40)
+    rows = [(i, "gateway", at) for i in range(50)] + [(100, None, at), (101, "b", None), (102, "b", at + timedelta(minutes=5)), (103, None, None)]
+    attempts = spark.createDataFrame(rows, "attempt_id bigint, ip_address string, timestamp timestamp_ntz")
+    ips = spark.createDataFrame([("gateway", -1), ("b", 1)], "ip_address string, label int")
+    windows = spark.createDataFrame([(datetime(2025, 3, 3, 0, 0, 30), -1), (datetime(2025, 3, 3, 0, 5, 30), 1)], "window_start timestamp_ntz, label int")
+    found = {r.attempt_id: tuple(r)[3:] for r in alarms.combine_verdicts(attempts, ips, windows, windows.withColumn("label", F.lit(1))).collect()}
+    assert len(found) == 54 and all(found[i] == (-1, -1, 1, 2) for i in range(50))
+    assert found[100] == (None, -1, 1, 1) and found[101] == (1, None, None, 0) and found[102] == (1, 1, 1, 0) and found[103] == (None, None, None, 0)
+
+
+def test_attacks_are_caught_by_any_of_their_addresses_or_windows(spark):
+    at = datetime(2025, 3, 3)
+    rows = [(1, "single", "a", at), (2, "distributed", "b", at), (2, "distributed", "c", at + timedelta(minutes=1)), (3, "distributed", "b", at)]
+    planned = spark.createDataFrame(rows, "plan_id bigint, mode string, ip_address string, timestamp timestamp_ntz")
+    windows = spark.createDataFrame([(at + timedelta(minutes=1), -1)], "window_start timestamp_ntz, label int")
+    scored = {"ip_forest": spark.createDataFrame([("c", -1), ("a", 1)], "item string, label int"), "time_forest": windows, "lstm": windows.limit(0)}
+    found = {(r.model, r.mode): (r.plans, r.caught, r.recall) for r in alarms.attacks_caught(planned, scored).collect()}
+    assert found[("ip_forest", "distributed")] == found[("time_forest", "distributed")] == (2, 1, 0.5)
+    assert found[("ip_forest", "single")] == found[("lstm", "single")] == (1, 0, 0.0) and len(found) == 6
+    none = alarms.attacks_caught(planned.limit(0), scored).collect()
+    assert len(none) == 6 and all((r.plans, r.caught, r.recall) == (0, 0, None) for r in none)
