@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import dedupe, drift, features, forecaster, forest, quantiles, sequences, split, truth
+from authwatch.operators import dedupe, drift, features, forecaster, forest, history, quantiles, sequences, split, truth
 from authwatch.operators.scan import ordered_scan
 from authwatch.operators.walk_forward import walk_forward
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
@@ -77,6 +77,21 @@ def time_forest_job(spark: SparkSession, folder: str, model_dir: str | None = No
     return out.select("window_start", "idx", "score", F.col("label").cast("int"))
 
 
+def history_forest_job(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
+    """A forest over each train window's features and their means over the hour before it."""
+    s = _settings(spark, folder, setting_id)
+    train, _ = _train_test(spark, folder, float(s["train_fraction"]))
+    series = stored(features.window_series(train, int(s["time_window_s"])), "series")
+    rows = stored(history.with_past_means(series, 3600 // int(s["time_window_s"])), "history")
+    names = [*WINDOW_FEATURES, *[f"{c}_past" for c in WINDOW_FEATURES]]
+    # Rounded, since sums of fractions depend on their order in the last digits.
+    raw = features.standard_stats(rows, names)
+    stats = stored(raw.select(*[F.round(c, 12).alias(c) for c in raw.columns]), "statistics")
+    z = features.standardize_with(rows, stats, names).select("window_start", "idx", "failed_attempts", "past_failures", F.array(*[f"{c}_z" for c in names]).alias("_v"))
+    out = _fit_score_save(stored(z, "vectors"), "idx", s, model_dir or fresh_path(spark, "history_forest"), stats)
+    return out.select("window_start", "idx", "failed_attempts", "past_failures", "score", F.col("label").cast("int"))
+
+
 def ip_forest_fit(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
     """The stored node table of the per-address forest."""
     path = model_dir or fresh_path(spark, "ip_forest")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from authwatch.functions.timefns import micros
-from authwatch.operators import drift, forest, tracing, walk_forward
+from authwatch.operators import drift, forest, history, tracing, walk_forward
 from authwatch.plans import alarms, detection, jobs
 from authwatch.schema import WINDOW_FEATURES
 from conftest import assert_same_as_sql
@@ -88,3 +88,12 @@ def test_attacks_are_caught_by_any_of_their_addresses_or_windows(spark):
     assert found[("ip_forest", "single")] == found[("lstm", "single")] == (1, 0, 0.0) and len(found) == 6
     none = alarms.attacks_caught(planned.limit(0), scored).collect()
     assert len(none) == 6 and all((r.plans, r.caught, r.recall) == (0, 0, None) for r in none)
+
+
+def test_means_of_the_windows_before(spark):
+    series = _series(spark, 2).toPandas().reset_index(names="idx")
+    found = history.with_past_means(spark.createDataFrame(series).repartition(3), back=5, block=7).toPandas().sort_values("idx")
+    for c in WINDOW_FEATURES:
+        expected = series[c].shift().rolling(5, min_periods=1).mean().fillna(0)
+        assert np.allclose(found[f"{c}_past"], expected)
+    assert found["past_failures"].tolist() == series["failed_attempts"].shift().rolling(5, min_periods=1).sum().fillna(0).astype(int).tolist()
