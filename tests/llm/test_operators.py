@@ -7,6 +7,7 @@ import random
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,39 @@ def test_near_vectors(spark):
     assert all(found[i] == (0, i) for i in (200, 201, 202, 203, 204, 206, 207))
 
 
+@pytest.mark.parametrize("mean", [0.0, 0.7, 0.9])
+def test_links_of_unevenly_spread_vectors_match_brute_force(spark, mean):
+    """Vectors of two lengths that all point ``mean`` of the way in one direction, some with a close copy."""
+    rng, rows = np.random.default_rng(4), []
+    for width in (64, 24):
+        noise = rng.standard_normal((300, width))
+        noise = np.concatenate([noise, noise[:150] + 0.3 * rng.standard_normal((150, width))])
+        noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+        vectors = np.sqrt(1 - mean) * noise + np.sqrt(mean) * np.eye(width)[0]
+        rows += [(len(rows) + i, v.tolist(), "a") for i, v in enumerate(vectors)]
+    linked = {i: set() for i, _, _ in rows}
+    for half in (rows[:450], rows[450:]):
+        unit = np.array([v for _, v, _ in half])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        for i, j in zip(*np.nonzero(unit @ unit.T >= 0.93), strict=True):
+            if i != j:
+                linked[half[i][0]].add(half[j][0])
+    component = {}
+    for i in sorted(linked):
+        todo = [] if i in component else [i]
+        while todo:
+            j = todo.pop()
+            if j not in component:
+                component[j] = i
+                todo += linked[j]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    links = {r.vec_id: r.n_links for r in found.collect()}
+    ends = sum(map(len, linked.values()))
+    assert ends > 200 and sum(links.values()) >= 0.998 * ends  # the index may miss a few of the pairs at the very threshold
+    assert all(links[i] <= len(linked[i]) for i in linked)
+    assert {r.vec_id: r.component_id for r in found.collect()} == component
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark, odd):
     pages = [(i, f"Menu\nThis is what page {i} says about topic {i}") for i in range(20)] + [(99, "Menu")]
     out = {r.doc_id: r for r in boilerplate.drop_boilerplate(_docs(spark, pages), F.col("source")).collect()}
