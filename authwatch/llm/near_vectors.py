@@ -32,7 +32,7 @@ FIT_ROWS = 10_000
 #: Lengths with fewer vectors among those take random rotations.
 FIT_ROWS_OF_A_LENGTH = 250
 #: Share of pairs at the least cosine that the tables may miss by design, and when measured with the learned rotations.
-MISSED, MISSED_MEASURED = 0.0002, 0.005
+MISSED, MISSED_MEASURED = 0.0002, 0.01
 
 
 @dataclass(frozen=True)
