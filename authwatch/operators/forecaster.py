@@ -14,14 +14,16 @@ and Adam moments; every shard runs one epoch of shuffled minibatches on an
 executor (``applyInPandas``); the new parameters are averaged, weighted by
 shard size, on the executors in fixed-size chunks, so only one averaged copy
 of the model reaches the driver. With one shard this is plain minibatch Adam.
-Gradients are clipped by global norm, and a non-finite loss stops training
-with an error, since ReLU cells can diverge.
+Several forecasters can train side by side as groups of the same jobs
+(:func:`fit_many`). A non-finite loss stops training with an error, since ReLU
+cells can diverge; clipping gradients by their norm and weight decay
+(Loshchilov and Hutter, 2019) are off unless asked for.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -143,11 +145,17 @@ class Adam:
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-7
-    clip_norm: float = 5.0
+    clip_norm: float | None = None
+    weight_decay: float = 0.0
+
+    def decay(self, theta, shape: Shape):
+        """Shrink the weights, but not the biases, by the decay of one step."""
+        kept = [np.full(int(np.prod(size)), 1.0 if name in ("b", "bd") else 1.0 - self.lr * self.weight_decay) for name, size in shape.sizes]
+        return theta * np.concatenate(kept)
 
     def step(self, theta, grad, m, v, t):
         norm = float(np.linalg.norm(grad))
-        if norm > self.clip_norm:
+        if self.clip_norm is not None and norm > self.clip_norm:
             grad = grad * (self.clip_norm / norm)
         t = t + 1
         m = self.beta1 * m + (1 - self.beta1) * grad
@@ -166,6 +174,8 @@ def train_epoch(theta, m, v, t, X, Y, shape: Shape, opt: Adam, batch: int, rng)
         loss, grad = loss_and_grad(theta, X[sel], Y[sel], shape)
         if not np.isfinite(loss):
             raise FloatingPointError("forecaster loss is not finite; lower the learning rate")
+        if opt.weight_decay:
+            theta = opt.decay(theta, shape)
         theta, m, v, t = opt.step(theta, grad, m, v, t)
         losses.append(loss * len(sel))
     return theta, m, v, t, float(np.sum(losses))
@@ -184,6 +194,8 @@ def _stack_y(col) -> np.ndarray:
 
 
 _STATE_SCHEMA = T.StructType([
+    T.StructField("net", T.IntegerType()),
+    T.StructField("shard", T.LongType()),
     T.StructField("kind", T.StringType()),
     T.StructField("chunk", T.IntegerType()),
     T.StructField("n", T.LongType()),
@@ -192,34 +204,75 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
-def _shard_trainer(state_bc, shape: Shape, opt: Adam, batch: int, seed: int, epoch: int):
+@dataclass
+class Training:
+    """How to train one forecaster."""
+
+    epochs: int = 10
+    hidden: int = 50
+    seed: int = 42
+    batch: int = 32
+    opt: Adam = field(default_factory=Adam)
+
+
+@dataclass
+class _State:
+    """Weights, Adam moments and number of steps of a forecaster in training."""
+
+    shape: Shape
+    theta: np.ndarray
+    m: np.ndarray
+    v: np.ndarray
+    t: int = 0
+
+
+def _shard_trainer(states_bc, trainings: dict[int, Training], epoch: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        st = state_bc.value
+        net, shard = int(pdf["net"].iloc[0]), int(pdf["_shard"].iloc[0])
+        st, how = states_bc.value[net], trainings[net]
         pdf = pdf.sort_values("idx")
-        X, Y = _stack_x(pdf["xf"], shape.n_in), _stack_y(pdf["y"])
-        shard = int(pdf["_shard"].iloc[0])
-        rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, epoch, shard])
-        theta, m, v, t, loss_sum = train_epoch(st["theta"], st["m"], st["v"], st["t"], X, Y, shape, opt, batch, rng)
+        X, Y = _stack_x(pdf["xf"], st.shape.n_in), _stack_y(pdf["y"])
+        rng = np.random.default_rng([int(how.seed) & 0xFFFFFFFF, epoch, shard])
+        theta, m, v, t, loss_sum = train_epoch(st.theta, st.m, st.v, st.t, X, Y, st.shape, how.opt, how.batch, rng)
         n = len(X)
         rows = []
         for kind, vec in (("theta", theta), ("m", m), ("v", v)):
             for c in range(0, len(vec), CHUNK):
-                rows.append((kind, c // CHUNK, n, loss_sum if (kind == "theta" and c == 0) else 0.0,
+                rows.append((net, shard, kind, c // CHUNK, n, loss_sum if (kind == "theta" and c == 0) else 0.0,
                              (vec[c:c + CHUNK] * n).tolist()))
-        rows.append(("t", 0, n, 0.0, [float(t - st["t"]) * n]))
+        rows.append((net, shard, "t", 0, n, 0.0, [float(t - st.t) * n]))
         return pd.DataFrame(rows, columns=[f.name for f in _STATE_SCHEMA.fields])
 
     return run
 
 
 def _sum_arrays(col):
+    """Sums by place, added in the order of the shards, so that they repeat to the last digit."""
     return F.aggregate(
-        F.collect_list(col),
+        F.array_sort(F.collect_list(F.struct("shard", col))),
         F.array_repeat(F.lit(0.0), F.lit(CHUNK)),
-        lambda acc, x: F.zip_with(acc, x, lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))),
+        lambda acc, x: F.zip_with(acc, x[col], lambda a, b: F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0))),
     )
 
 
+def _losses(rows: DataFrame, states: dict[int, _State]) -> dict[tuple[int, str], float]:
+    """Mean squared forecast error by forecaster and holdout."""
+    bc = rows.sparkSession.sparkContext.broadcast(states)
+
+    def run(batches):
+        for pdf in batches:
+            for net, part in pdf.groupby("net"):
+                st = bc.value[int(net)]
+                error = (forward(st.theta, _stack_x(part["xf"], st.shape.n_in), st.shape) - _stack_y(part["y"])) ** 2
+                yield pd.DataFrame({"net": part["net"], "holdout": part["holdout"], "loss": error.mean(axis=1)})
+
+    losses = rows.select("net", "holdout", "xf", "y").mapInPandas(run, "net int, holdout string, loss double")
+    # Rounded, since a sum's last digits depend on the order of its parts.
+    found = losses.groupBy("net", "holdout").agg(F.round(F.avg("loss"), 12).alias("loss")).collect()
+    bc.unpersist()
+    return {(r.net, r.holdout): r.loss for r in found}
+
+
 def _prediction_udf(theta_bc, shape: Shape):
     def run(batches):
         theta = theta_bc.value
@@ -268,6 +321,13 @@ class ForecasterModel:
         return ForecasterModel(np.asarray(r.theta, dtype="float64"), Shape(r.n_in, r.hidden, r.n_out), [])
 
 
+def window_errors(series: DataFrame, seqs: DataFrame, model: ForecasterModel) -> DataFrame:
+    """``(window_start, idx, score)``: each window's forecast error, 0 for windows without a full sequence before them."""
+    pred = predict(seqs.select("idx", "x", "y"), model.theta, model.shape)
+    errors = pred.select("idx", mean_squared_error(F.col("y"), F.col("y_hat")).alias("error"))
+    return series.select("window_start", "idx").join(errors, "idx", "left").select("window_start", "idx", F.coalesce("error", F.lit(0.0)).alias("score"))
+
+
 def history_table(spark: SparkSession, history: list) -> DataFrame:
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double")
 
@@ -282,50 +342,64 @@ def fit(
     opt: Adam | None = None,
 ) -> ForecasterModel:
     """Train on rows with holdout 'train'; report the loss on 'validation' rows after each epoch."""
+    how = Training(int(epochs), int(hidden), int(seed), int(batch), opt or Adam())
+    return fit_many(seqs.withColumn("net", F.lit(0)), {0: how}, shard_size)[0]
+
+
+def fit_many(seqs: DataFrame, trainings: dict[int, Training], shard_size: int = 8192, keep_best: bool = False) -> dict[int, ForecasterModel]:
+    """Train several forecasters, each on the sequences whose ``net`` is its key.
+
+    An epoch of all of them is one Spark job, so small ones train beside large
+    ones. By default a model has its last epoch's weights, and its training loss
+    is the mean over the steps of an epoch. With ``keep_best`` it has those of the
+    epoch with the lowest validation loss, the earliest on ties, and both losses
+    are measured over all rows after each epoch, without penalties.
+    """
     spark = seqs.sparkSession
-    opt = opt or Adam()
     first = seqs.select("x").first()
     if first is None:
         raise ValueError("no sequences to train on: the series needs more windows than the sequence length")
     n_in = len(first["x"][0])
-    shape = Shape(n_in, int(hidden), n_in)
-    train = seqs.where(F.col("holdout") == "train").select(
-        "idx", F.flatten("x").alias("xf"), "y", F.floor(F.col("idx") / F.lit(int(shard_size))).cast("bigint").alias("_shard")
+    rows = seqs.select(
+        F.col("net").cast("int").alias("net"), "idx", F.flatten("x").alias("xf"), "y", "holdout",
+        F.floor(F.col("idx") / F.lit(int(shard_size))).cast("bigint").alias("_shard"),
     ).checkpoint(eager=True)
-    val = seqs.where(F.col("holdout") == "validation").select("idx", "x", "y").checkpoint(eager=True)
-    theta = init_params(shape, seed)
-    m = np.zeros_like(theta)
-    v = np.zeros_like(theta)
-    t = 0
-    history = []
-    n_train = train.count()
-    if n_train == 0:
+    train = rows.where("holdout = 'train'")
+    measured = rows if keep_best else rows.where("holdout = 'validation'")
+    n_train = {r["net"]: r["count"] for r in train.groupBy("net").count().collect()}
+    if set(n_train) != set(trainings):
         raise ValueError("no training sequences")
-    for epoch in range(int(epochs)):
-        bc = spark.sparkContext.broadcast({"theta": theta, "m": m, "v": v, "t": t})
-        parts = train.groupBy("_shard").applyInPandas(_shard_trainer(bc, shape, opt, batch, seed, epoch), _STATE_SCHEMA)
-        summed = parts.groupBy("kind", "chunk").agg(
-            F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"), _sum_arrays(F.col("vals")).alias("vals")
-        ).collect()
-        vecs = {"theta": np.zeros_like(theta), "m": np.zeros_like(theta), "v": np.zeros_like(theta)}
-        loss_sum = 0.0
-        steps = 0.0
+    states = {}
+    for net, how in trainings.items():
+        shape = Shape(n_in, how.hidden, n_in)
+        theta = init_params(shape, how.seed)
+        states[net] = _State(shape, theta, np.zeros_like(theta), np.zeros_like(theta))
+    models = {net: ForecasterModel(st.theta, st.shape, []) for net, st in states.items()}
+    lowest = dict.fromkeys(trainings, math.inf)
+    for epoch in range(max(how.epochs for how in trainings.values())):
+        going = {net: st for net, st in states.items() if epoch < trainings[net].epochs}
+        bc = spark.sparkContext.broadcast(going)
+        parts = train.where(F.col("net").isin(*going)).groupBy("net", "_shard").applyInPandas(_shard_trainer(bc, trainings, epoch), _STATE_SCHEMA)
+        summed = parts.groupBy("net", "kind", "chunk").agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"), _sum_arrays("vals").alias("vals")).collect()
+        bc.unpersist()
+        step_loss = dict.fromkeys(going, 0.0)
         for r in summed:
+            st = going[r["net"]]
             if r.kind == "t":
-                steps = r.vals[0] / r.n
+                st.t += int(round(r.vals[0] / r.n))
                 continue
-            lo = r.chunk * CHUNK
-            hi = min(lo + CHUNK, len(theta))
-            vecs[r.kind][lo:hi] = np.asarray(r.vals[: hi - lo]) / r.n
-            loss_sum += r.loss_sum
-        theta, m, v = vecs["theta"], vecs["m"], vecs["v"]
-        t = t + int(round(steps))
-        bc.unpersist()
-        val_loss = None
-        if val.limit(1).count():
-            scored = predict(val, theta, shape)
-            val_loss = scored.agg(F.avg(mean_squared_error(F.col("y"), F.col("y_hat")))).collect()[0][0]
-        history.append((epoch + 1, loss_sum / n_train, None if val_loss is None else float(val_loss)))
-        if not np.isfinite(loss_sum):
-            raise FloatingPointError("forecaster loss is not finite")
-    return ForecasterModel(theta, shape, history)
+            vec = getattr(st, r.kind)
+            part = slice(r.chunk * CHUNK, min((r.chunk + 1) * CHUNK, len(vec)))
+            setattr(st, r.kind, np.concatenate([vec[:part.start], np.asarray(r.vals[:part.stop - part.start]) / r.n, vec[part.stop:]]))
+            step_loss[r["net"]] += r.loss_sum
+        losses = _losses(measured.where(F.col("net").isin(*going)), going)
+        for net, st in going.items():
+            validation = losses.get((net, "validation"))
+            loss = losses[net, "train"] if keep_best else step_loss[net] / n_train[net]
+            if not np.isfinite(loss):
+                raise FloatingPointError("forecaster loss is not finite")
+            models[net].history.append((epoch + 1, loss, validation))
+            if not keep_best or validation is None or validation < lowest[net]:
+                models[net].theta = st.theta
+                lowest[net] = math.inf if validation is None else validation
+    return models

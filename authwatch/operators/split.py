@@ -12,6 +12,8 @@ numbers the rows. Neither depends on partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def first_test_rows(attempts: DataFrame, train_fraction: float = 0.8) -> DataFra
             bucket = F.shiftright(F.col("cut")[part], shift)
             counts = rows.groupBy(F.col("source").alias("of"), bucket.alias("bucket")).agg(F.count("*").alias("n"))
             if rank is None:
-                counts = counts.withColumn("rank", F.floor(F.sum("n").over(within) * F.lit(float(train_fraction))))
+                counts = counts.withColumn("rank", F.floor(F.sum("n").over(within) * F.lit(Decimal(str(train_fraction)))).cast("long"))
             else:
                 counts = counts.join(F.broadcast(rank), F.col("of").eqNullSafe(F.col("ranked"))).drop("ranked")
             before = F.sum("n").over(within.orderBy("bucket")) - F.col("n")
@@ -105,7 +107,7 @@ def temporal_split(attempts: DataFrame, train_fraction: float = 0.8) -> DataFram
     starts = counts.select(
         "_of", "_in",
         (F.sum("_n").over(within.orderBy("_in")) - F.col("_n") - F.col("_first")).alias("_add"),
-        F.floor(F.sum("_n").over(within) * F.lit(float(train_fraction))).alias("_cut"),
+        F.floor(F.sum("_n").over(within) * F.lit(Decimal(str(train_fraction)))).cast("long").alias("_cut"),
     )
     # At most one row per task and one more per source.
     joined = numbered.join(F.broadcast(starts), F.col("source").eqNullSafe(F.col("_of")) & (F.col("_task") == F.col("_in")))

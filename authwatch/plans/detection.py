@@ -194,11 +194,7 @@ def _fit_forecaster(seqs: DataFrame, s: dict) -> forecaster.ForecasterModel:
 
 def _error_scores(series: DataFrame, seqs: DataFrame, model: forecaster.ForecasterModel, s: dict) -> DataFrame:
     """Per window: forecast error (0 for the first L windows), threshold and label."""
-    pred = forecaster.predict(seqs.select("idx", "x", "y"), model.theta, model.shape)
-    err = pred.select("idx", forecaster.mean_squared_error(F.col("y"), F.col("y_hat")).alias("_e"))
-    scored = series.select("window_start", "idx").join(err, "idx", "left").select(
-        "window_start", "idx", F.coalesce(F.col("_e"), F.lit(0.0)).alias("score")
-    ).checkpoint(eager=True)
+    scored = stored(forecaster.window_errors(series, seqs, model), "errors")
     th = quantiles.exact_percentile(scored, "score", float(s["threshold_percentile"]) / 100.0).collect()
     threshold = float(th[0]["threshold"]) if th else float("inf")
     return scored.select(
@@ -252,3 +248,42 @@ def forecast_error_scores(spark: SparkSession, folder: str, model_dir: str | Non
         lstm_fit(spark, folder, path, setting_id)
     series, seqs = _sequences(spark, folder, s)
     return _error_scores(series, seqs, forecaster.ForecasterModel.load(spark, path), s)
+
+
+def regularised_forecaster_job(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1, weight_decay: float = 0.1) -> DataFrame:
+    """Train the forecaster with and without weight decay, side by side, and compare their losses by epoch.
+
+    The weights of each one's best epoch by validation loss are saved below
+    ``model_dir`` as ``plain`` and ``regularised``. ``baseline_loss`` is the
+    validation loss of always forecasting the mean of the training targets.
+    """
+    s = _settings(spark, folder, setting_id)
+    _, seqs = _sequences(spark, folder, s)
+    return compare_regularisation(seqs, s, model_dir or fresh_path(spark, "forecasters"), weight_decay)
+
+
+def compare_regularisation(seqs: DataFrame, s: dict, model_dir: str, weight_decay: float) -> DataFrame:
+    """See :func:`regularised_forecaster_job`; ``seqs`` as :func:`sequences.lstm_sequences` makes them."""
+    spark = seqs.sparkSession
+    names = ("plain", "regularised")
+    how = {
+        net: forecaster.Training(int(s["epochs"]), int(s["hidden_units"]), int(s["random_state"]), opt=forecaster.Adam(weight_decay=decay))
+        for net, decay in enumerate((0.0, weight_decay))
+    }
+    models = forecaster.fit_many(seqs.withColumn("net", F.explode(F.array(*map(F.lit, how)))), how, keep_best=True)
+    losses = []
+    for net, name in enumerate(names):
+        models[net].save(spark, f"{model_dir}/{name}")
+        best = min(models[net].history, key=lambda epoch: epoch[2])
+        losses += [(bool(net), *epoch, epoch is best) for epoch in models[net].history]
+    table = spark.createDataFrame(losses, "regularised boolean, epoch int, train_loss double, validation_loss double, kept boolean")
+
+    # Around another mean, the mean square is the variance and the square of the distance of the means.
+    by_feature = seqs.select("holdout", F.posexplode("y").alias("feature", "value")).groupBy("feature").agg(
+        F.avg(F.when(F.col("holdout") == "train", F.col("value"))).alias("mean"),
+        F.avg(F.when(F.col("holdout") == "validation", F.col("value"))).alias("later_mean"),
+        F.var_pop(F.when(F.col("holdout") == "validation", F.col("value"))).alias("later_variance"),
+    )
+    off = F.col("later_mean") - F.col("mean")
+    baseline = by_feature.agg(F.round(F.avg(F.col("later_variance") + off * off), 12).alias("baseline_loss"))
+    return table.crossJoin(F.broadcast(baseline)).select("regularised", "epoch", "train_loss", "validation_loss", "baseline_loss", "kept")

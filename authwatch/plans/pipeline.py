@@ -30,12 +30,12 @@ def _z_with(rows: DataFrame, stats: DataFrame, cols) -> DataFrame:
     return features.standardize_with(rows, stats, cols)
 
 
-def _ip_vectors(counts: DataFrame, stats: DataFrame) -> DataFrame:
+def ip_vectors(counts: DataFrame, stats: DataFrame) -> DataFrame:
     z = _z_with(counts, stats, IP_FEATURES)
     return z.select("ip_address", F.array(*[F.col(f"{c}_z") for c in IP_FEATURES]).alias("_v"))
 
 
-def _window_vectors(series: DataFrame, stats: DataFrame) -> DataFrame:
+def window_vectors(series: DataFrame, stats: DataFrame) -> DataFrame:
     z = _z_with(series, stats, WINDOW_FEATURES)
     return z.select("window_start", "idx", F.array(*[F.col(f"{c}_z") for c in WINDOW_FEATURES]).alias("_v"))
 
@@ -45,10 +45,10 @@ def fit_detectors(train: DataFrame, s: dict, model_dir: str) -> None:
     width = int(s["time_window_s"])
     counts = features.ip_counts(train).checkpoint(eager=True)
     ip_stats = features.standard_stats(counts, IP_FEATURES).checkpoint(eager=True)
-    ip_rows = _ip_vectors(counts, ip_stats).checkpoint(eager=True)
+    ip_rows = ip_vectors(counts, ip_stats).checkpoint(eager=True)
     series = features.window_series(train, width).checkpoint(eager=True)
     w_stats = features.standard_stats(series, WINDOW_FEATURES).checkpoint(eager=True)
-    w_rows = _window_vectors(series, w_stats).checkpoint(eager=True)
+    w_rows = window_vectors(series, w_stats).checkpoint(eager=True)
     for name, rows, key, stats in (("ip_forest", ip_rows, "ip_address", ip_stats), ("time_forest", w_rows, "idx", w_stats)):
         model = forest.fit_forest(rows, "_v", key, int(s["n_trees"]), int(s["max_samples"]), int(s["random_state"]))
         scored = forest.score_forest(rows, model, "_v", distinct_vectors=(key == "ip_address")).checkpoint(eager=True)
@@ -60,7 +60,7 @@ def fit_detectors(train: DataFrame, s: dict, model_dir: str) -> None:
     net = forecaster.fit(seqs, epochs=int(s["epochs"]), hidden=int(s["hidden_units"]), seed=int(s["random_state"]))
     net.save(train.sparkSession, f"{model_dir}/lstm")
     mm.write.mode("overwrite").parquet(f"{model_dir}/lstm/scaler")
-    errors = _forecast_errors(series, mm, net, int(s["seq_length"]))
+    errors = forecast_errors(series, mm, net, int(s["seq_length"]))
     th = quantiles.exact_percentile(errors, "score", float(s["threshold_percentile"]) / 100.0).collect()
     threshold = float(th[0]["threshold"]) if th else float("inf")
     train.sparkSession.createDataFrame([(threshold,)], "threshold double").write.mode("overwrite").parquet(
@@ -68,14 +68,10 @@ def fit_detectors(train: DataFrame, s: dict, model_dir: str) -> None:
     )
 
 
-def _forecast_errors(series: DataFrame, mm: DataFrame, net: forecaster.ForecasterModel, seq_length: int) -> DataFrame:
+def forecast_errors(series: DataFrame, mm: DataFrame, net: forecaster.ForecasterModel, seq_length: int) -> DataFrame:
+    """Forecast error of every window of ``series``, scaled by the fitted minima and maxima ``mm``."""
     vectors = sequences.scaled_vectors(series, WINDOW_FEATURES, stats=mm)
-    seqs = sequences.sliding_sequences(vectors, seq_length)
-    pred = forecaster.predict(seqs.select("idx", "x", "y"), net.theta, net.shape)
-    err = pred.select("idx", forecaster.mean_squared_error(F.col("y"), F.col("y_hat")).alias("_e"))
-    return series.select("window_start", "idx").join(err, "idx", "left").select(
-        "window_start", "idx", F.coalesce(F.col("_e"), F.lit(0.0)).alias("score")
-    ).checkpoint(eager=True)
+    return stored(forecaster.window_errors(series, sequences.sliding_sequences(vectors, seq_length), net), "errors")
 
 
 def score_with_models(rows: DataFrame, s: dict, model_dir: str) -> dict:
@@ -84,20 +80,20 @@ def score_with_models(rows: DataFrame, s: dict, model_dir: str) -> dict:
     width = int(s["time_window_s"])
     out = {}
     ip_model = forest.ForestModel.load(spark, f"{model_dir}/ip_forest")
-    ip_rows = _ip_vectors(features.ip_counts(rows), spark.read.parquet(f"{model_dir}/ip_forest/scaler"))
+    ip_rows = ip_vectors(features.ip_counts(rows), spark.read.parquet(f"{model_dir}/ip_forest/scaler"))
     out["ip_forest"] = forest.label(forest.score_forest(ip_rows, ip_model, "_v", distinct_vectors=True), ip_model.threshold).select(
         F.col("ip_address").alias("item"), "score", "label"
     )
     series = features.window_series(rows, width).checkpoint(eager=True)
     w_model = forest.ForestModel.load(spark, f"{model_dir}/time_forest")
-    w_rows = _window_vectors(series, spark.read.parquet(f"{model_dir}/time_forest/scaler"))
+    w_rows = window_vectors(series, spark.read.parquet(f"{model_dir}/time_forest/scaler"))
     out["time_forest"] = forest.label(forest.score_forest(w_rows, w_model, "_v"), w_model.threshold).select(
         "window_start", "score", "label"
     )
     net = forecaster.ForecasterModel.load(spark, f"{model_dir}/lstm")
     mm = spark.read.parquet(f"{model_dir}/lstm/scaler")
     threshold = spark.read.parquet(f"{model_dir}/lstm/threshold").collect()[0]["threshold"]
-    errors = _forecast_errors(series, mm, net, int(s["seq_length"]))
+    errors = forecast_errors(series, mm, net, int(s["seq_length"]))
     out["lstm"] = errors.select(
         "window_start", "score", F.when(F.col("score") > F.lit(threshold), F.lit(-1)).otherwise(F.lit(1)).alias("label")
     )

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from authwatch.operators import forecaster as fc
+from authwatch.plans import detection
 
 
 def test_parameter_count():
@@ -73,3 +74,45 @@ def test_saved_weights_reload_exactly(spark, tmp_path):
     b = {r.idx: r.y_hat for r in fc.predict(seqs, again.theta, again.shape).collect()}
     assert a == b
     assert [r.epoch for r in spark.read.parquet(f"{path}/history").orderBy("epoch").collect()] == [1]
+
+
+def test_forecasters_trained_together_equal_those_trained_alone(spark):
+    seqs, _ = _periodic_sequences(spark, n=200)
+    how = {3: fc.Training(epochs=2, hidden=4, seed=1, batch=16), 5: fc.Training(epochs=1, hidden=3, seed=2, batch=16)}
+    both = seqs.selectExpr("*", "explode(array(3, 5)) AS net")
+    models = fc.fit_many(both, how, shard_size=60)
+    for net, one in how.items():
+        alone = fc.fit(seqs, one.epochs, one.hidden, one.seed, one.batch, shard_size=60)
+        assert np.array_equal(models[net].theta, alone.theta)
+        assert models[net].history == alone.history
+
+
+def test_regularisation_keeps_the_best_epoch(spark, tmp_path):
+    seqs, series = _periodic_sequences(spark, n=200)
+    settings = {"epochs": 4, "hidden_units": 6, "random_state": 1}
+    rows = detection.compare_regularisation(seqs, settings, str(tmp_path), weight_decay=5.0).orderBy("regularised", "epoch").collect()
+    assert [(r.regularised, r.epoch) for r in rows] == [(x, e) for x in (False, True) for e in (1, 2, 3, 4)]
+    held = {h: seqs.where(f"holdout = '{h}'").toPandas() for h in ("train", "validation")}
+    targets = {h: np.stack(list(pdf["y"])) for h, pdf in held.items()}
+    assert rows[0].baseline_loss == pytest.approx(((targets["validation"] - targets["train"].mean(axis=0)) ** 2).mean())
+    norms = []
+    for name, part in (("plain", rows[:4]), ("regularised", rows[4:])):
+        kept = [r for r in part if r.kept]
+        assert len(kept) == 1 and kept[0].validation_loss == min(r.validation_loss for r in part)
+        model = fc.ForecasterModel.load(spark, f"{tmp_path}/{name}")
+        for holdout, loss in (("train", kept[0].train_loss), ("validation", kept[0].validation_loss)):
+            x = np.stack([np.stack(list(x)) for x in held[holdout]["x"]])
+            assert loss == pytest.approx(((fc.forward(model.theta, x, model.shape) - targets[holdout]) ** 2).mean())
+        norms.append(np.linalg.norm(model.theta))
+    assert norms[1] < norms[0]
+
+
+def test_window_errors_match_brute_force(spark):
+    seqs, series = _periodic_sequences(spark, n=40)
+    model = fc.fit(seqs, epochs=1, hidden=4, seed=2, batch=16)
+    windows = spark.range(40).selectExpr("id AS idx", "timestamp_ntz'2025-03-03' + make_dt_interval(0, 0, 0, id) AS window_start")
+    found = {r.idx: r.score for r in fc.window_errors(windows, seqs, model).collect()}
+    assert [found[i] for i in range(5)] == [0.0] * 5
+    for i in range(5, 40):
+        guess = fc.forward(model.theta, series[None, i - 5:i], model.shape)[0]
+        assert found[i] == pytest.approx(((guess - series[i]) ** 2).mean())

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Row
 
-from authwatch.operators import truth
-from authwatch.plans import pipeline
+from authwatch.operators import evaluation, truth
+from authwatch.plans import pipeline, sweep
 from authwatch.session import fresh_path
 
 SETTINGS = {
@@ -59,3 +60,24 @@ def test_saved_models_score_later_rows(spark, attempts):
         assert sorted(first[model].collect()) == sorted(again[model].collect())
     found = truth.window_source_truth(first["series"], test, 60).where("truth = -1").collect()
     assert [r.window_start for r in found] == [START + timedelta(minutes=80), START + timedelta(minutes=100)]
+
+
+def test_settings_compared_together_do_as_well_as_alone(spark, attempts):
+    changes = [{}, {"contamination": 0.3, "threshold_percentile": 80.0}, {"time_window_s": 300, "train_fraction": 0.7, "seq_length": 2, "epochs": 2, "hidden_units": 3}]
+    settings = [SETTINGS | change | {"setting_id": i + 1} for i, change in enumerate(changes)]
+    found = {(r.setting_id, r.model): r for r in sweep.compare_settings(attempts, [Row(**s) for s in settings]).collect()}
+    assert len(found) == 9
+    for s in settings:
+        path = fresh_path(spark, "models")
+        train, test = pipeline._split(attempts, s)
+        pipeline.fit_detectors(train, s, path)
+        scored = pipeline.score_with_models(test, s, path)
+        known = truth.window_source_truth(scored["series"], test, s["time_window_s"])
+        verdicts = pipeline._verdicts(scored, truth.ip_source_truth(test), known, 0, s["setting_id"]).checkpoint()
+        auc = {r.run_id: r.auc for r in evaluation.score_roc_auc(verdicts).collect()}
+        for r in evaluation.evaluate_detectors(verdicts).collect():
+            got = found[s["setting_id"], r.model]
+            assert (got["items"], got.flagged) == (r.n, r.flagged)
+            assert (got.precision, got.recall, got.f1, got.auc) == pytest.approx((r.precision, r.recall, r.f1, auc[r.run_id]))
+    assert found[1, "lstm"].anomalies == found[1, "time_forest"].anomalies == 2
+    assert found[1, "ip_forest"].anomalies == found[2, "ip_forest"].anomalies == 1
