@@ -107,7 +107,8 @@ def ip_features_scaled_by(test_rows: DataFrame, train_rows: DataFrame) -> DataFr
 
 # --------------------------------------------------------------------------- time windows
 
-def _window_aggregates(width_s) -> list:
+def window_aggregates() -> list:
+    """The eight counts of a window's logins."""
     fail = P.is_failure()
     return [
         P.count_where(fail).alias("failed_attempts"),
@@ -161,7 +162,7 @@ def window_series(rows: DataFrame, width_s: int = 30, bounds=None) -> DataFrame:
         .withColumn("_ws", window_start_micros("timestamp", width_s, lo))
         .where((F.col("_ws") >= lo) & (F.col("_ws") <= hi))
         .groupBy("_ws")
-        .agg(*_window_aggregates(width_s))
+        .agg(*window_aggregates())
     )
     spine = spark.range(0, n).select(F.col("id").alias("idx"), (F.lit(lo) + F.col("id") * F.lit(w_us)).alias("_ws"))
     out = spine.join(agg, "_ws", "left").na.fill(0, subset=_COUNT_COLS)
@@ -198,7 +199,7 @@ def multi_width_series(rows: DataFrame, widths=(30, 300, 3600)) -> DataFrame:
     ws = F.lit(None).cast("bigint")
     for w, (lo, _) in bounds.items():
         ws = F.when(F.col("width_s") == w, window_start_micros("timestamp", w, lo)).otherwise(ws)
-    agg = tagged.withColumn("_ws", ws).groupBy("width_s", "_ws").agg(*_window_aggregates(None))
+    agg = tagged.withColumn("_ws", ws).groupBy("width_s", "_ws").agg(*window_aggregates())
     spines = []
     for w, (lo, hi) in bounds.items():
         n = (int(hi) - int(lo)) // (w * MICROS) + 1

@@ -215,3 +215,47 @@ HAVING count(*) >= {int(min_failures)}
 
 
 SUCCESS_AFTER_FAILURES_SQL = success_after_failures_sql(600, 5)
+
+
+# --------------------------------------------------------------------------- logins from two countries
+
+#: A place reads ('City', 'Country'); a part that holds an apostrophe stands in double quotes.
+_PLACE = r"""\A\(('[^']*'|"[^"]*'[^"]*"), ('[^']*'|"[^"]*'[^"]*")\)\z"""
+
+
+def country_hop_logins(attempts: DataFrame, within_s: int = 3600) -> DataFrame:
+    """Successful logins whose account's login directly before, at most ``within_s`` seconds earlier, came from another country.
+
+    Logins without a readable place are left out, so the one before them counts as
+    the direct predecessor.
+    """
+    a = one_per_attempt(attempts, "username", "timestamp", "location", "ip_address", "login_status")
+    named = a.where(P.is_success() & F.col("timestamp").isNotNull() & F.col("username").isNotNull() & F.col("location").rlike(_PLACE))
+    quoted = F.regexp_extract("location", _PLACE, 2)
+    rows = named.select(
+        "attempt_id", "username", "timestamp", F.substring(quoted, F.lit(2), F.length(quoted) - 2).alias("country"), "ip_address",
+        F.col("attempt_id").alias("_id"), micros("timestamp").alias("_us"),
+    )
+    scanned = ordered_scan(rows, ["username"], _by_time(), lags=["_id", "country", "ip_address", "_us"])
+    gap = F.col("_us") - F.col("_us_prev")
+    return scanned.where((F.col("country") != F.col("country_prev")) & (gap <= int(within_s) * MICROS)).select(
+        "attempt_id", "username", "timestamp", "country", "ip_address", F.col("_id_prev").alias("previous_id"),
+        F.col("country_prev").alias("previous_country"), F.col("ip_address_prev").alias("previous_ip"), (gap / float(MICROS)).alias("gap_seconds"),
+    )
+
+
+_PLACE_TEXT = _PLACE.replace("'", "''")
+
+COUNTRY_HOP_LOGINS_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT attempt_id, username, timestamp, ip_address, regexp_extract(location, '{_PLACE_TEXT}', 2) AS quoted
+  FROM login_attempts
+  WHERE login_status = 'success' AND timestamp IS NOT NULL AND username IS NOT NULL AND regexp_matches(location, '{_PLACE_TEXT}')
+), p AS (
+  SELECT *, quoted[2:-2] AS country, lag(attempt_id) OVER w AS previous_id, lag(quoted[2:-2]) OVER w AS previous_country,
+         lag(ip_address) OVER w AS previous_ip, epoch_us(timestamp) - lag(epoch_us(timestamp)) OVER w AS gap
+  FROM a WINDOW w AS (PARTITION BY username ORDER BY timestamp, attempt_id)
+)
+SELECT attempt_id, username, timestamp, country, ip_address, previous_id, previous_country, previous_ip, gap / 1e6 AS gap_seconds
+FROM p WHERE country <> previous_country AND gap <= 3600000000
+"""

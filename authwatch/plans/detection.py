@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import dedupe, drift, features, forecaster, forest, history, quantiles, sequences, split, truth
+from authwatch.operators import dedupe, drift, explain, features, forecaster, forest, history, quantiles, sequences, split, truth
 from authwatch.operators.scan import ordered_scan
 from authwatch.operators.walk_forward import walk_forward
 from authwatch.schema import IP_FEATURES, WINDOW_FEATURES
@@ -66,17 +66,27 @@ def ip_forest_job_high_contamination(spark: SparkSession, folder: str) -> DataFr
     return ip_forest_job(spark, folder, setting_id=3)
 
 
-def time_forest_job(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
-    """Fit on the train split's window features (empty windows included), score and label every window."""
+def _labelled_windows(spark: SparkSession, folder: str, model_dir: str, setting_id: int) -> DataFrame:
+    """Every train window with its features, score and label, by a forest fitted on them and saved."""
     s = _settings(spark, folder, setting_id)
     train, _ = _train_test(spark, folder, float(s["train_fraction"]))
-    width = int(s["time_window_s"])
-    rows = window_features(train, width)
-    stats = features.standard_stats(rows, WINDOW_FEATURES)
-    out = _fit_score_save(rows, "idx", s, model_dir or fresh_path(spark, "time_forest"), stats)
+    rows = window_features(train, int(s["time_window_s"]))
+    return _fit_score_save(rows, "idx", s, model_dir, features.standard_stats(rows, WINDOW_FEATURES))
+
+
+def time_forest_job(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
+    """Fit on the train split's window features (empty windows included), score and label every window."""
+    out = _labelled_windows(spark, folder, model_dir or fresh_path(spark, "time_forest"), setting_id)
     return out.select("window_start", "idx", "score", F.col("label").cast("int"))
 
 
+def explain_flagged_windows(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
+    """What each feature adds to the score of every train window that the window forest flags."""
+    path = model_dir or fresh_path(spark, "time_forest")
+    flagged = _labelled_windows(spark, folder, path, setting_id).where(F.col("label") == -1)
+    return explain.feature_contributions(flagged, forest.ForestModel.load(spark, path))
+
+
 def history_forest_job(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
     """A forest over each train window's features and their means over the hour before it."""
     s = _settings(spark, folder, setting_id)

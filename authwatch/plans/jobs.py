@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.operators import augment, campaigns, dedupe, evaluation, features, profiles, quality, sequences, sequential, sketches, split, tracing, truth, upsert
+from authwatch.operators import aliases, augment, burst_patterns, campaigns, dedupe, evaluation, feature_updates, features, profiles, quality, sequences, sequential, sketches, split, tracing, truth, upsert
 from authwatch.session import fresh_path, stored
 from authwatch.sources import csv_lines
 from authwatch.sources import tables as t
@@ -229,6 +229,15 @@ def attack_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return sequential.attack_bursts(t.login_attempts(spark, folder), gap_s=300)
 
 
+def attack_pattern_groups(spark: SparkSession, folder: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Bursts of failures in four groups of like behaviour; saves the groups' means below ``model_dir``."""
+    return burst_patterns.group_bursts(attack_bursts(spark, folder), model_dir or fresh_path(spark, "burst_patterns"), seed=seed)
+
+
+def country_hop_logins(spark: SparkSession, folder: str) -> DataFrame:
+    return sequential.country_hop_logins(t.login_attempts(spark, folder), within_s=3600)
+
+
 def success_after_failures(spark: SparkSession, folder: str) -> DataFrame:
     return sequential.success_after_failures(t.login_attempts(spark, folder), lookback_s=600, min_failures=5)
 
@@ -292,3 +301,13 @@ def ingest_login_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
 def merge_login_batches(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the login table day by day into a target keyed by attempt_id; returns the target."""
     return upsert.merge_login_batches(t.login_attempts(spark, folder), target or fresh_path(spark, "login_target"))
+
+
+def update_window_features(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Apply the login table's daily batches to the window features stored below ``target``; returns all windows."""
+    return feature_updates.update_window_features(t.login_attempts(spark, folder), target or fresh_path(spark, "window_features"))
+
+
+def pseudonymise_logins(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """The login table with aliases for names, places and addresses, by ``key`` or else the key kept in the work folder."""
+    return aliases.pseudonymise_logins(t.login_attempts(spark, folder), key or aliases.stored_key(spark))
