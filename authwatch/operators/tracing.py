@@ -49,19 +49,28 @@ def trace_flagged_windows(verdicts: DataFrame, settings: DataFrame, attempts: Da
     the smallest text is named. Windows without logins stay, with zeros and nulls.
     """
     flagged = stored(flagged_windows(verdicts, settings), "flagged")
-    once = attempts.select("attempt_id", "timestamp", "ip_address", "username", "login_status").distinct()
-    found = logins_in(flagged.select("start", "width").distinct(), once)
-    # Counts per address and name come first, so that a busy window is many small groups.
+    # Only failures need their address and name; other logins are just counted.
+    failed = P.is_failure()
+    known = attempts.select("attempt_id", "timestamp", *[F.when(failed, F.col(c)).alias(c) for c in ("ip_address", "username")], F.coalesce(failed, F.lit(False)).alias("failed"))
+    found = logins_in(flagged.select("start", "width").distinct(), known.distinct())
+    # Counts per address and per name come first, so that a busy window is many small groups.
+    # A row without a name counts the window's logins.
     window = ["start", "width"]
-    counts = stored(found.groupBy(*window, "ip_address", "username").agg(F.count("*").alias("attempts"), P.count_where(P.is_failure()).alias("failures")), "window-logins")
+    kinds = [F.struct(F.lit(kind).alias("kind"), name.alias("name")) for kind, name in (("all", F.lit(None).cast("string")), ("ip", F.col("ip_address")), ("user", F.col("username")))]
+    wanted = F.filter(F.array(*kinds), lambda k: (k["kind"] == "all") | k["name"].isNotNull())
+    counts = found.select(*window, "failed", F.inline(wanted)).groupBy(*window, "kind", "name").agg(F.count("*").alias("n"), F.count_if("failed").alias("failures"))
 
-    def leading(name: str, distinct: str, top: str) -> DataFrame:
-        each = counts.where((F.col("failures") > 0) & F.col(name).isNotNull()).groupBy(*window, name).agg(F.sum("failures").alias("n"))
-        first: Column = F.min(F.struct((-F.col("n")).alias("n"), name))
-        return each.groupBy(*window).agg(F.count("*").alias(distinct), first[name].alias(top))
+    def of(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
 
-    totals = counts.groupBy(*window).agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"))
-    traced = totals.join(leading("ip_address", "distinct_ips", "top_ip"), window, "left").join(leading("username", "distinct_usernames", "top_username"), window, "left")
+    def top(kind: str) -> Column:
+        return F.min(of(kind, F.struct((-F.col("n")).alias("n"), "name")))["name"]
+
+    traced = counts.groupBy(*window).agg(
+        F.sum(of("all", F.col("n"))).alias("attempts"), F.sum(of("all", F.col("failures"))).alias("failures"),
+        F.count(of("ip", F.col("n"))).alias("distinct_ips"), F.count(of("user", F.col("n"))).alias("distinct_usernames"),
+        top("ip").alias("top_ip"), top("user").alias("top_username"),
+    )
     zeros = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("attempts", "failures", "distinct_ips", "distinct_usernames")]
     return flagged.join(traced, window, "left").select("run_id", "setting_id", from_micros("start").alias("window_start"), *zeros, "top_ip", "top_username")
 

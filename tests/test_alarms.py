@@ -97,3 +97,16 @@ def test_means_of_the_windows_before(spark):
         expected = series[c].shift().rolling(5, min_periods=1).mean().fillna(0)
         assert np.allclose(found[f"{c}_past"], expected)
     assert found["past_failures"].tolist() == series["failed_attempts"].shift().rolling(5, min_periods=1).sum().fillna(0).astype(int).tolist()
+
+
+def test_traces_store_windows_but_not_logins(spark, monkeypatch):
+    """Counts per window aren't written out on the way; the logins are made up for the test."""
+    verdicts = spark.createDataFrame([(1, 1, "2025-03-03 10:00:00", -1)], "run_id long, setting_id long, item string, prediction int")
+    settings = spark.createDataFrame([(1, 30)], "setting_id long, time_window_s int")
+    logins = [(1, "a", "ann", "success"), (2, "b", "bob", "failure"), (3, "b", None, "failure"), (4, None, "ann", "failure"), (4, None, "ann", "failure")]
+    attempts = spark.createDataFrame(logins, "attempt_id long, ip_address string, username string, login_status string").selectExpr("*", "timestamp_ntz'2025-03-03 10:00:05' timestamp")
+    written, store = [], tracing.stored
+    monkeypatch.setattr(tracing, "stored", lambda df, name: written.append(name) or store(df, name))
+    found = tracing.trace_flagged_windows(verdicts, settings, attempts).drop("window_start").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 4, 3, 1, 2, "b", "ann")]
+    assert written == ["flagged"]
