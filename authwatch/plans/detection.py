@@ -213,24 +213,25 @@ def _error_scores(series: DataFrame, seqs: DataFrame, model: forecaster.Forecast
     )
 
 
+def _fit_and_save(spark: SparkSession, folder: str, s: dict, path: str) -> tuple[DataFrame, DataFrame]:
+    """Train the forecaster and save it below ``path``; returns the series and sequences it was trained on."""
+    series, seqs = _sequences(spark, folder, s)
+    _fit_forecaster(seqs, s).save(spark, path)
+    features.minmax_stats(series, WINDOW_FEATURES).write.mode("overwrite").parquet(f"{path}/scaler")
+    return series, seqs
+
+
 def lstm_fit(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
     """Train the forecaster on the train split's sequences; returns the loss per epoch."""
-    s = _settings(spark, folder, setting_id)
-    series, seqs = _sequences(spark, folder, s)
-    model = _fit_forecaster(seqs, s)
     path = model_dir or fresh_path(spark, "forecaster")
-    model.save(spark, path)
-    minmax = features.minmax_stats(series, WINDOW_FEATURES)
-    minmax.write.mode("overwrite").parquet(f"{path}/scaler")
+    _fit_and_save(spark, folder, _settings(spark, folder, setting_id), path)
     return spark.read.parquet(f"{path}/history")
 
 
 def lstm_predict(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
     """Train and store the forecaster, then forecast every sequence with the stored weights."""
-    s = _settings(spark, folder, setting_id)
     path = model_dir or fresh_path(spark, "forecaster")
-    lstm_fit(spark, folder, path, setting_id)
-    _, seqs = _sequences(spark, folder, s)
+    _, seqs = _fit_and_save(spark, folder, _settings(spark, folder, setting_id), path)
     model = forecaster.ForecasterModel.load(spark, path)
     return forecaster.predict(seqs.select("idx", "window_start", "x", "y"), model.theta, model.shape).select(
         "idx", "window_start", "y", "y_hat"
@@ -252,11 +253,8 @@ def lstm_forecast_job(spark: SparkSession, folder: str, model_dir: str | None =
 def forecast_error_scores(spark: SparkSession, folder: str, model_dir: str | None = None, setting_id: int = 1) -> DataFrame:
     """Error scores of every train window with a stored forecaster (trained first if none is given)."""
     s = _settings(spark, folder, setting_id)
-    path = model_dir
-    if path is None:
-        path = fresh_path(spark, "forecaster")
-        lstm_fit(spark, folder, path, setting_id)
-    series, seqs = _sequences(spark, folder, s)
+    path = model_dir or fresh_path(spark, "forecaster")
+    series, seqs = _sequences(spark, folder, s) if model_dir else _fit_and_save(spark, folder, s, path)
     return _error_scores(series, seqs, forecaster.ForecasterModel.load(spark, path), s)
 
 

@@ -116,3 +116,14 @@ def test_window_errors_match_brute_force(spark):
     for i in range(5, 40):
         guess = fc.forward(model.theta, series[None, i - 5:i], model.shape)[0]
         assert found[i] == pytest.approx(((guess - series[i]) ** 2).mean())
+
+
+@pytest.mark.parametrize("job", [detection.lstm_predict, detection.forecast_error_scores])
+def test_logins_are_read_once_to_train_and_forecast(spark, small_dir, monkeypatch, job):
+    """The sequences that a forecaster was trained on serve its forecasts too."""
+    reads, read = [], detection.t.login_attempts
+    monkeypatch.setattr(detection.t, "login_attempts", lambda *a: reads.append(a) or read(*a))
+    untrained = fc.ForecasterModel(fc.init_params(fc.Shape(), 1), fc.Shape(), [(1, 0.0, 0.0)])
+    monkeypatch.setattr(detection, "_fit_forecaster", lambda seqs, s: untrained)
+    assert job(spark, small_dir).count() > 0
+    assert len(reads) == 1
