@@ -70,6 +70,18 @@ def parse_login_lines(lines: DataFrame, known_files: DataFrame | None = None) ->
     Typed rows keep file_name and line_no for lineage. Quarantine rows hold
     file_name, line_no, line and reason.
     """
+    return typed_and_quarantine(checked_lines(lines, known_files))
+
+
+def typed_and_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two tables of :func:`parse_login_lines` from what :func:`checked_lines` gives."""
+    typed = checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return typed, quarantine
+
+
+def checked_lines(lines: DataFrame, known_files: DataFrame | None = None) -> DataFrame:
+    """Each delivered line with its fields and, if it doesn't parse, the ``reason``."""
     body = delivered_lines(lines, known_files).where((F.col("line_no") != 1) & (F.col("line") != ""))
     parsed = body.select(
         "file_name", "line_no", "line",
@@ -90,14 +102,11 @@ def parse_login_lines(lines: DataFrame, known_files: DataFrame | None = None) ->
         .when(ts.isNull(), F.lit("bad_timestamp"))
         .when(port_text.isNotNull() & (~port_text.rlike(_PORT) | port.isNull()), F.lit("bad_port"))
     )
-    checked = parsed.select(
+    return parsed.select(
         "file_name", "line_no", "line", "source", reason.alias("reason"),
         ts.alias("timestamp"), *[fields[n].alias(n) for n in LOGIN_FIELDS if n not in ("timestamp", "port")],
         port.alias("port"),
     )
-    typed = checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
-    quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return typed, quarantine
 
 
 def login_records(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
