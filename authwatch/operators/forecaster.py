@@ -27,10 +27,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from authwatch.session import shuffle_partitions
+
 CHUNK = 1024
 
 
@@ -346,6 +348,11 @@ def fit(
     return fit_many(seqs.withColumn("net", F.lit(0)), {0: how}, shard_size)[0]
 
 
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """``rows`` grouped by forecaster and shard, dealt to a fixed number of tasks: a shard is few bytes but long work."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "net", "_shard").groupBy("net", "_shard")
+
+
 def fit_many(seqs: DataFrame, trainings: dict[int, Training], shard_size: int = 8192, keep_best: bool = False) -> dict[int, ForecasterModel]:
     """Train several forecasters, each on the sequences whose ``net`` is its key.
 
@@ -379,7 +386,7 @@ def fit_many(seqs: DataFrame, trainings: dict[int, Training], shard_size: int =
     for epoch in range(max(how.epochs for how in trainings.values())):
         going = {net: st for net, st in states.items() if epoch < trainings[net].epochs}
         bc = spark.sparkContext.broadcast(going)
-        parts = train.where(F.col("net").isin(*going)).groupBy("net", "_shard").applyInPandas(_shard_trainer(bc, trainings, epoch), _STATE_SCHEMA)
+        parts = _by_shard(train.where(F.col("net").isin(*going))).applyInPandas(_shard_trainer(bc, trainings, epoch), _STATE_SCHEMA)
         summed = parts.groupBy("net", "kind", "chunk").agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"), _sum_arrays("vals").alias("vals")).collect()
         bc.unpersist()
         step_loss = dict.fromkeys(going, 0.0)

@@ -127,3 +127,15 @@ def test_logins_are_read_once_to_train_and_forecast(spark, small_dir, monkeypatc
     monkeypatch.setattr(detection, "_fit_forecaster", lambda seqs, s: untrained)
     assert job(spark, small_dir).count() > 0
     assert len(reads) == 1
+
+
+def test_shards_train_in_several_tasks(spark):
+    """Small shards are not gathered in one task, since training takes long for few bytes."""
+    from pyspark import TaskContext
+
+    def task(pdf):
+        return pdf[["_shard"]].head(1).assign(task=TaskContext.get().partitionId())
+
+    rows = spark.range(40).selectExpr("0 net", "id _shard")
+    found = fc._by_shard(rows).applyInPandas(task, "_shard long, task int")
+    assert found.count() == 40 and found.select("task").distinct().count() > 1
