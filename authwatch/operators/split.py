@@ -68,6 +68,9 @@ def first_test_rows(attempts: DataFrame, train_fraction: float = 0.8) -> DataFra
             )
             # One row per source.
             rows = rows.join(F.broadcast(chosen), F.col("source").eqNullSafe(F.col("of")) & (bucket == F.col("bucket"))).select("source", "cut")
+            if rank is None:
+                # The first buckets leave a small part of the rows, so that only two passes read them all.
+                rows = stored(rows, "places")
             rank = chosen.select(F.col("of").alias("ranked"), "rank")
             if chosen.where("n > 1").isEmpty():
                 return stored(rows, "cuts")
