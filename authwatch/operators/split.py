@@ -12,6 +12,7 @@ numbers the rows. Neither depends on partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from authwatch.functions.parsing import ATTEMPTS_CTE_SQL
 from authwatch.functions.timefns import micros
 from authwatch.schema import ATTEMPT_COLUMNS, LOGIN_FIELDS
-from authwatch.session import shuffle_partitions, stored, work_dir
+from authwatch.session import fresh_path, shuffle_partitions, stored, work_dir
 
 _LONGEST = 2**63 - 1
 #: Cuts of the time in microseconds into buckets: 72 minutes, 2 milliseconds, one microsecond.
@@ -47,7 +48,16 @@ def first_test_rows(attempts: DataFrame, train_fraction: float = 0.8) -> DataFra
     Rows are counted per time bucket, and the bucket that holds the cut is
     counted again in smaller ones, until a single row is left of each source.
     """
-    rows = stored(attempts.select("source", _place().alias("cut")).distinct(), "places")
+    return _cuts(_places(attempts), train_fraction)
+
+
+def _places(attempts: DataFrame) -> DataFrame:
+    """``(source, cut)``: the place of each attempt, copies once."""
+    return stored(attempts.select("source", _place().alias("cut")).distinct(), "places")
+
+
+def _cuts(rows: DataFrame, train_fraction: float) -> DataFrame:
+    """The first test row of each source among the places ``rows``."""
     within = Window.partitionBy("of")
     rank = None
     for part, shifts in (("time", _TIME_SHIFTS), ("id", _ID_SHIFTS)):
@@ -87,6 +97,31 @@ def train_and_test(attempts: DataFrame, train_fraction: float = 0.8, columns: li
     return placed.where(~is_test).select(*kept).distinct(), placed.where(is_test).select(*kept).distinct()
 
 
+def train_and_test_by_fraction(attempts: DataFrame, fractions: Iterable[float], columns: list[str]) -> dict[float, tuple[DataFrame, DataFrame]]:
+    """:func:`train_and_test` for each of several train fractions, from one stored copy of the logins.
+
+    A login that is a test row at one fraction is one at every smaller fraction.
+    So the logins are stored by the number of fractions that make them test
+    rows, and each part reads only its folders.
+    """
+    fractions = sorted(set(fractions), reverse=True)
+    places = _places(attempts)
+    kept = list(dict.fromkeys(["attempt_id", *columns]))
+    placed, tests = attempts, F.lit(0)
+    for i, fraction in enumerate(fractions):
+        # One row per source; a source without a first test row is all train.
+        cuts = _cuts(places, fraction).select(F.col("source").alias(f"_of{i}"), F.col("cut").alias(f"_cut{i}"))
+        placed = placed.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col(f"_of{i}")), "left")
+        tests = tests + F.coalesce(_place() >= F.col(f"_cut{i}"), F.lit(False)).cast("int")
+    path = fresh_path(attempts.sparkSession, "logins")
+    once = placed.select(*kept, tests.alias("_tests")).distinct()
+    once.write.partitionBy("_tests").parquet(path)
+    rows = attempts.sparkSession.read.schema(once.schema).parquet(path)
+    # The largest fraction comes first and has the fewest test rows.
+    least = {fraction: len(fractions) - i for i, fraction in enumerate(fractions)}
+    return {x: (rows.where(F.col("_tests") < n).select(*kept), rows.where(F.col("_tests") >= n).select(*kept)) for x, n in least.items()}
+
+
 def temporal_split(attempts: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Every attempt once, plus ``split`` ('train'/'test') and ``pos`` within its source.
 

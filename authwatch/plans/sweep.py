@@ -34,14 +34,13 @@ def compare_settings(attempts: DataFrame, settings: list[Row]) -> DataFrame:
     Scalers, models and thresholds come from the train split alone. Truth is -1
     for addresses and windows with a test login from the attack feed.
     """
-    cuts = {s.train_fraction for s in settings}
-    parts = {cut: [stored(rows, "logins") for rows in split.train_and_test(attempts, cut, ["source", *features.WINDOW_INPUT])] for cut in cuts}
+    parts = split.train_and_test_by_fraction(attempts, {s.train_fraction for s in settings}, ["source", *features.WINDOW_INPUT])
     addresses, series, labels = {}, {}, {}
     for cut, (train, test) in parts.items():
         counts = stored(features.ip_counts(train), "counts")
         stats = stored(features.standard_stats(counts, IP_FEATURES), "statistics")
         addresses[cut] = [stored(ip_vectors(rows, stats), "vectors") for rows in (counts, features.ip_counts(test))]
-        labels[cut] = truth.ip_source_truth(test).select(F.col("ip_address").alias("item"), "truth")
+        labels[cut] = stored(truth.ip_source_truth(test).select(F.col("ip_address").alias("item"), "truth"), "truth")
     for cut, width in {(s.train_fraction, s.time_window_s) for s in settings}:
         earlier, later = (stored(features.window_series(rows, width), "series") for rows in parts[cut])
         series[cut, width] = earlier, later

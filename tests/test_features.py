@@ -125,6 +125,18 @@ def test_train_and_test_equal_the_numbered_split(spark, odd_dir, small_dir):
                 assert len(got) == len(want) and set(got) == want
 
 
+def test_splits_at_several_fractions_read_the_places_once(spark, odd_dir, monkeypatch):
+    a, read = login_attempts(spark, odd_dir), []
+    places = split._places
+    monkeypatch.setattr(split, "_places", lambda rows: read.append(rows) or places(rows))
+    columns = ["source", "timestamp", "username"]
+    parts = split.train_and_test_by_fraction(a, [0.8, 0.0, 0.7, 1.0, 0.8], columns)
+    assert len(read) == 1 and set(parts) == {0.0, 0.7, 0.8, 1.0}
+    for fraction, found in parts.items():
+        for got, want in zip(found, split.train_and_test(a, fraction, columns)):
+            assert got.columns == want.columns and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_split_ties_nulls_and_far_times(spark):
     """Rows made up for the test: one source of equal times, one of null and far times, one of a single row."""
     columns = "attempt_id bigint, source string, timestamp timestamp_ntz"
