merge_login_batches: store the batches once instead of reading all logins per day

Symptom: Loading a month of logins read the whole login table again for every day, and compared each day with every id loaded so far.
Evidence: Over 246,544 logins in 29 batches it read 11,192,448 rows and shuffled 58 MB; the filter on the date of receipt skips nothing unless files are ordered by it.
Fix: Write the logins once into a folder per batch. When the target is new, find the ids that come with several batches in one pass and compare each day with those only.
Effect: at 1 GB of input CPU 1934 -> 1495 s, shuffle 5.90 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 34.01 -> 7.51 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 7357 -> 4560 s, shuffle 35.07 -> 29.79 GB, spill 0.00 -> 0.00 GB, read 189.07 -> 43.53 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 570 MB; with hot keys, at 1 GB of input CPU 2180 -> 1467 s, shuffle 5.80 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 32.70 -> 7.37 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 168 -> 235 MB.

@@ -8,9 +8,12 @@ date. A batch applied again inserts only what is missing, so a job restarted aft
 failure ends with the same table. A small log table records each applied
 batch with its inserted row count.
 
-Every batch reads only its own day thanks to the filter on ``received_at``
-that reaches the Parquet scan, and the target grows by appends to files in
-the shared work folder, so a lost executor recomputes at most one batch.
+The attempts are read once and stored in a folder per batch, so every batch
+reads only its own rows. The target grows by appends to files in the shared work
+folder, so a lost executor recomputes at most one batch. While a new target is
+filled, it can only hold ids that an earlier batch brought. Those of several
+batches are found in one pass, and each batch is compared with them instead of
+with all that the target holds by then.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authwatch.schema import ATTEMPT_COLUMNS
+from authwatch.session import fresh_path, stored
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -41,8 +45,28 @@ def batch_dates(attempts: DataFrame) -> list:
     return [r.d for r in rows]
 
 
-def apply_batch(spark: SparkSession, attempts: DataFrame, day: datetime.date, target: str, log: str) -> int:
-    """Insert the day's attempt ids that the target lacks; returns the number inserted."""
+def by_batch_date(attempts: DataFrame) -> DataFrame:
+    """``attempts`` stored once, in a folder per ``batch_date``, the date of receipt."""
+    spark, path = attempts.sparkSession, fresh_path(attempts.sparkSession, "batches")
+    dated = attempts.withColumn("batch_date", F.to_date("received_at"))
+    # Dealt by date in portions of even size, so that a batch has few files and tasks sort little at once.
+    dated.hint("rebalance", "batch_date").write.partitionBy("batch_date").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path)
+
+
+def ids_of_several_batches(batches: DataFrame) -> DataFrame:
+    """The attempt ids that come with more than one batch, and the date of their ``first_batch``."""
+    dates = batches.groupBy("attempt_id").agg(F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch"))
+    return dates.where(F.col("first_batch") < F.col("last_batch")).select("attempt_id", "first_batch")
+
+
+def apply_batch(
+    spark: SparkSession, attempts: DataFrame, day: datetime.date, target: str, log: str, held: DataFrame | None = None
+) -> int:
+    """Insert the day's attempt ids that the target lacks; returns the number inserted.
+
+    ``held`` may name the ids of the day that the target has; without it, all ids of the target are read.
+    """
     lo = datetime.datetime.combine(day, datetime.time())
     hi = lo + datetime.timedelta(days=1)
     # Naive timestamp literals: the range reaches the scan as a pushed filter.
@@ -50,8 +74,9 @@ def apply_batch(spark: SparkSession, attempts: DataFrame, day: datetime.date, ta
     hi_lit = F.expr(f"TIMESTAMP_NTZ'{hi:%Y-%m-%d %H:%M:%S}'")
     batch = attempts.where((F.col("received_at") >= lo_lit) & (F.col("received_at") < hi_lit))
     batch = batch.select(*ATTEMPT_COLUMNS).dropDuplicates(["attempt_id"])
-    if table_exists(spark, target):
+    if held is None and table_exists(spark, target):
         held = spark.read.parquet(target).select("attempt_id")
+    if held is not None:
         batch = batch.join(held, "attempt_id", "left_anti")
     new = batch.withColumn("batch_date", F.lit(day)).cache()
     n = new.count()
@@ -70,8 +95,11 @@ def merge_login_batches(attempts: DataFrame, target: str, log: str | None = None
     """
     spark = attempts.sparkSession
     log = log or f"{target.rstrip('/')}_batches"
-    for day in batch_dates(attempts):
-        apply_batch(spark, attempts, day, target, log)
+    batches = by_batch_date(attempts.select(*ATTEMPT_COLUMNS))
+    repeated = None if table_exists(spark, target) else stored(ids_of_several_batches(batches), "repeated_ids")
+    for day in batch_dates(batches):
+        held = None if repeated is None else repeated.where(F.col("first_batch") < F.lit(day)).select("attempt_id")
+        apply_batch(spark, batches.where(F.col("batch_date") == F.lit(day)), day, target, log, held)
     if not table_exists(spark, target):
         return attempts.select(*ATTEMPT_COLUMNS).limit(0).withColumn("batch_date", F.lit(None).cast("date"))
     return spark.read.parquet(target).select(*ATTEMPT_COLUMNS, "batch_date")

@@ -33,6 +33,38 @@ def test_rows_that_arrive_later_for_a_loaded_day_are_added(spark, tmp_path):
     assert sorted(r.attempt_id for r in merged.collect()) == [1, 2]
 
 
+def _counted(rows, reads):
+    """``rows``, adding to the accumulator ``reads`` how many of them are read."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
+def _deliveries(spark):
+    """Copies on one day, an id that comes again a day later, ids and times that are missing."""
+    days = [dt.datetime(2025, 3, d, 12) for d in (3, 4, 5)]
+    return _logins(spark, [
+        (1, days[0], days[0]), (1, days[0], days[0]), (1, days[0], days[1]), (2, days[0], days[1]), (2, days[0], days[2]),
+        (3, None, days[2]), (None, days[1], days[0]), (None, days[1], days[2]),
+    ])
+
+
+def test_a_load_of_several_batches_reads_the_logins_once(spark, tmp_path):
+    reads, rows, target = spark.sparkContext.accumulator(0), _deliveries(spark), str(tmp_path / "target")
+    merged = upsert.merge_login_batches(_counted(rows, reads), target)
+    assert reads.value == rows.count()
+    found = sorted(((r.attempt_id or 0), r.received_at.day, r.batch_date.day) for r in merged.collect())
+    assert found == [(0, 3, 3), (0, 5, 5), (1, 3, 3), (2, 4, 4), (3, 5, 5)]
+    log = spark.read.parquet(f"{target}_batches")
+    assert sorted((r.batch_date.day, r.inserted) for r in log.collect()) == [(3, 2), (4, 1), (5, 2)]
+    again = upsert.merge_login_batches(rows.where("attempt_id IS NOT NULL"), target)
+    assert again.count() == len(found)
+
+
 def test_a_very_long_quoted_field_is_read(spark):
     name = "x" * 200_000
     lines = [("benign_logs_1.csv", 1, "a,b,c,d,e,f,g"), ("benign_logs_1.csv", 2, f'2025-03-03 00:00:01,"{name}",,10.0.0.1,80,HTTP,success')]
