update_window_features: store waiting batches by date so that each reads its own logins

Symptom: Bringing window features up to date with a month of logins read the whole login table again for every daily batch.
Evidence: Over 246,544 logins in 29 batches it read 8,341,611 rows and shuffled 60 MB.
Fix: Write the needed columns once into a folder per batch; each batch is then applied from its own folder, in the same order and with the same corrections.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 1325 s, shuffle 4.79 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 22.94 -> 3.55 GB, longest task 2 -> 7 s, peak JVM execution memory of a task 134 -> 235 MB; at 6 GB of input CPU 4401 -> 4097 s, shuffle 27.52 -> 37.69 GB, spill 0.00 -> 0.00 GB, read 139.13 -> 21.22 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1281 -> 1200 s, shuffle 4.27 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 3.29 GB, longest task 2 -> 7 s, peak JVM execution memory of a task 134 -> 201 MB.

@@ -7,7 +7,8 @@ batch replaces its own partitions of the first table and then the touched days o
 the second. Late logins so correct the windows they belong to, a batch applied
 twice changes nothing, and the work for a batch depends on the days it touches,
 not on the length of the history. A job that stops halfway is mended by applying
-the batch again.
+the batch again. Where many batches wait, they are stored by date first, so that
+each one reads only its own logins.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from authwatch.functions.timefns import MICROS, from_micros, micros, window_start_micros
 from authwatch.operators import features
-from authwatch.operators.upsert import batch_dates, table_exists
+from authwatch.operators.upsert import batch_dates, by_batch_date, table_exists
 from authwatch.schema import WINDOW_FEATURES
 
 COUNTS = [c for c in WINDOW_FEATURES if c != "failed_attempts_rate"]
@@ -70,8 +71,9 @@ def update_window_features(attempts: DataFrame, target: str, width_s: int = 30)
     """
     if 86400 % int(width_s):
         raise ValueError("the window width must divide a day")
-    for date in batch_dates(attempts):
-        apply_batch(attempts, date, target, width_s)
+    batches = by_batch_date(attempts.select("attempt_id", *features.WINDOW_INPUT, "received_at"))
+    for date in batch_dates(batches):
+        apply_batch(batches.where(F.col("batch_date") == F.lit(date)), date, target, width_s)
     spark = attempts.sparkSession
     if table_exists(spark, f"{target}/windows"):
         return window_table(spark, target, width_s)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from authwatch.operators import features, upsert
+from authwatch.operators import feature_updates, features, upsert
 from authwatch.schema import ATTEMPT_COLUMNS
 from authwatch.sources import csv_lines
 
@@ -65,6 +65,14 @@ def test_a_load_of_several_batches_reads_the_logins_once(spark, tmp_path):
     assert again.count() == len(found)
 
 
+def test_updates_of_several_batches_read_the_logins_once(spark, tmp_path):
+    reads, rows = spark.sparkContext.accumulator(0), _deliveries(spark)
+    windows = feature_updates.update_window_features(_counted(rows, reads), str(tmp_path), 3600)
+    assert reads.value == rows.count()
+    found = {r.window_start.day: (r.batches, r.first_batch.day, r.last_batch.day) for r in windows.where("batches > 0").collect()}
+    assert windows.count() == 25 and found == {3: (3, 3, 5), 4: (2, 3, 5)}
+
+
 def test_a_very_long_quoted_field_is_read(spark):
     name = "x" * 200_000
     lines = [("benign_logs_1.csv", 1, "a,b,c,d,e,f,g"), ("benign_logs_1.csv", 2, f'2025-03-03 00:00:01,"{name}",,10.0.0.1,80,HTTP,success')]
